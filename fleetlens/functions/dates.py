@@ -45,10 +45,16 @@ def hour_start(ts) -> Column:
 
 def day_start(d) -> Column:
     """Midnight of a date as a zone-less timestamp."""
-    return F.to_timestamp_ntz(F.to_date(_c(d)))
+    return F.to_date(_c(d)).cast("timestamp_ntz")
 
 
 def days_between_ts(later, earlier) -> Column:
     """(later - earlier) in fractional days, for zone-less timestamps."""
-    secs = F.unix_micros(F.to_timestamp(_c(later))) - F.unix_micros(F.to_timestamp(_c(earlier)))
-    return secs.cast("double") / 86_400_000_000.0
+    micros = F.timestamp_diff("MICROSECOND", _c(earlier), _c(later))
+    return micros.cast("double") / 86_400_000_000.0
+
+
+def whole_days_between(later, earlier) -> Column:
+    """Whole days from ``earlier`` to ``later``, rounded down (negative when later < earlier)."""
+    micros = F.timestamp_diff("MICROSECOND", _c(earlier), _c(later))
+    return F.floor(micros / F.lit(86_400_000_000)).cast("int")

@@ -17,7 +17,7 @@ from fleetlens.operators.latest import (
     current_flights,
     latest_version_where,
 )
-from fleetlens.plans import reports
+from fleetlens.plans import dashboard, periods, reports
 from fleetlens.sources.tables import Sources
 
 
@@ -66,3 +66,165 @@ def daily_flight_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _src(spark, data_dir)
     return reports.group_comparison(current_bookings(s.reservations), s.brands)
+
+
+# --- dashboard visuals ------------------------------------------------------------------------
+
+
+def _bookings(spark: SparkSession, data_dir: str):
+    s = _src(spark, data_dir)
+    return s, current_bookings(s.reservations)
+
+
+def kpi_cards(spark, data_dir):
+    return dashboard.kpi_cards(_bookings(spark, data_dir)[1])
+
+
+def revenue_trend(spark, data_dir):
+    return dashboard.revenue_trend(_bookings(spark, data_dir)[1])
+
+
+def no_show_daily(spark, data_dir):
+    return dashboard.no_show_daily(_bookings(spark, data_dir)[1])
+
+
+def brand_mix(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return dashboard.brand_mix(b, s.brands)
+
+
+def hourly_volume(spark, data_dir):
+    return dashboard.hourly_volume(_bookings(spark, data_dir)[1])
+
+
+def hourly_heatmap(spark, data_dir):
+    return dashboard.hourly_heatmap(_bookings(spark, data_dir)[1])
+
+
+def vehicle_mix(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return dashboard.vehicle_mix(b, s.vehicle_categories, s.brands)
+
+
+def agency_revenue(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return dashboard.agency_revenue(b, s.agencies)
+
+
+def no_show_weekly(spark, data_dir):
+    return dashboard.no_show_weekly(_bookings(spark, data_dir)[1])
+
+
+def no_show_by_brand(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return dashboard.no_show_by_brand(b, s.brands)
+
+
+def no_show_by_agency(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return dashboard.no_show_by_agency(b, s.agencies)
+
+
+def loss_impact(spark, data_dir):
+    return dashboard.loss_impact(_bookings(spark, data_dir)[1])
+
+
+def no_show_vs_ticket(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return dashboard.no_show_vs_ticket(b, s.agencies)
+
+
+def brand_share_in_group(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return dashboard.brand_share_in_group(b, s.brands)
+
+
+def international_share(spark, data_dir):
+    s = _src(spark, data_dir)
+    return dashboard.international_share(current_flights(s.flights))
+
+
+def delay_by_airline(spark, data_dir):
+    s = _src(spark, data_dir)
+    return dashboard.delay_by_airline(current_flights(s.flights), s.airlines)
+
+
+def passenger_volume(spark, data_dir):
+    s = _src(spark, data_dir)
+    return dashboard.passenger_volume(current_flights(s.flights))
+
+
+def channel_mix_by_month(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return dashboard.channel_mix_by_month(b, s.agencies)
+
+
+def airline_on_time_ranking(spark, data_dir):
+    s = _src(spark, data_dir)
+    return dashboard.airline_on_time_ranking(current_flights(s.flights), s.airlines)
+
+
+def flight_delay_by_origin(spark, data_dir):
+    s = _src(spark, data_dir)
+    return dashboard.flight_delay_by_origin(current_flights(s.flights))
+
+
+def arrivals_vs_pickups_hourly(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return dashboard.arrivals_vs_pickups_hourly(b, current_flights(s.flights))
+
+
+def no_show_by_customer_type(spark, data_dir):
+    return dashboard.no_show_by_customer_type(_bookings(spark, data_dir)[1])
+
+
+# --- periods, ranks, labels and targets -------------------------------------------------------
+
+
+def avg_daily_revenue_by_month(spark, data_dir):
+    return periods.avg_daily_revenue_by_month(_bookings(spark, data_dir)[1])
+
+
+def month_to_date_daily(spark, data_dir):
+    return periods.month_to_date_daily(spark, _bookings(spark, data_dir)[1])
+
+
+def bookings_vs_previous_month(spark, data_dir):
+    return periods.bookings_vs_previous_month(spark, _bookings(spark, data_dir)[1])
+
+
+def daily_occupancy_by_month(spark, data_dir):
+    return periods.daily_occupancy_by_month(spark, _bookings(spark, data_dir)[1])
+
+
+def group_measures_by_month(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return periods.group_measures_by_month(b, s.brands)
+
+
+def kpi_labels_by_month(spark, data_dir):
+    return periods.kpi_labels_by_month(_bookings(spark, data_dir)[1])
+
+
+def brand_revenue_rank(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return periods.brand_revenue_rank(b, s.brands)
+
+
+def agency_no_show_rank(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return periods.agency_no_show_rank(b, s.agencies)
+
+
+def brand_revenue_month_over_month(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return periods.brand_revenue_month_over_month(b, s.brands)
+
+
+def kpi_target_scorecard(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return periods.kpi_target_scorecard(b, current_flights(s.flights))
+
+
+def season_weekend_summary(spark, data_dir):
+    return periods.season_weekend_summary(spark, _bookings(spark, data_dir)[1])
