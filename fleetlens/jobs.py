@@ -17,7 +17,8 @@ from fleetlens.operators.latest import (
     current_flights,
     latest_version_where,
 )
-from fleetlens.plans import dashboard, periods, reports
+from fleetlens.plans import customers, dashboard, history, ingest, operations, periods, quality, refresh, reports
+from fleetlens.session import scratch_path
 from fleetlens.sources.tables import Sources
 
 
@@ -228,3 +229,121 @@ def kpi_target_scorecard(spark, data_dir):
 
 def season_weekend_summary(spark, data_dir):
     return periods.season_weekend_summary(spark, _bookings(spark, data_dir)[1])
+
+
+# --- customers, operations and history --------------------------------------------------------
+
+
+def customer_value_summary(spark, data_dir):
+    return customers.customer_value_summary(_bookings(spark, data_dir)[1])
+
+
+def repeat_no_show_customers(spark, data_dir):
+    return customers.repeat_no_show_customers(_bookings(spark, data_dir)[1])
+
+
+def customer_rfm_scores(spark, data_dir):
+    return customers.customer_rfm_scores(_bookings(spark, data_dir)[1])
+
+
+def duplicate_booking_candidates(spark, data_dir):
+    return customers.duplicate_booking_candidates(_bookings(spark, data_dir)[1])
+
+
+def customer_booking_overlaps(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return customers.customer_booking_overlaps(b, current_customers(s.customers))
+
+
+def customer_identity_resolution(spark, data_dir):
+    s = _src(spark, data_dir)
+    return customers.customer_identity_resolution(current_customers(s.customers))
+
+
+def fleet_on_rent_daily(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return operations.fleet_on_rent_daily(b, s.vehicle_categories)
+
+
+def booking_lead_time_profile(spark, data_dir):
+    return operations.booking_lead_time_profile(_bookings(spark, data_dir)[1])
+
+
+def late_row_report(spark, data_dir):
+    s = _src(spark, data_dir)
+    return operations.late_row_report(s.reservations, s.flights)
+
+
+def reservation_version_history(spark, data_dir):
+    return history.reservation_version_history(_src(spark, data_dir).reservations)
+
+
+def customer_history_scd2(spark, data_dir):
+    return history.customer_history_scd2(_src(spark, data_dir).customers)
+
+
+def status_transition_counts(spark, data_dir):
+    return history.status_transition_counts(_src(spark, data_dir).reservations)
+
+
+# --- quality and load checks --------------------------------------------------------------------
+
+
+def data_quality_report(spark, data_dir):
+    s = _src(spark, data_dir)
+    return quality.data_quality_report(
+        s.reservations, s.flights, s.customers, s.brands, s.vehicle_categories, s.agencies, s.airlines
+    )
+
+
+def price_check_reservations(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return quality.price_check_reservations(b, s.vehicle_categories)
+
+
+def refresh_customer_flags(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return quality.refresh_customer_flags(b, current_customers(s.customers))
+
+
+def load_summary(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    lookups = {name: s.table(name) for name in ("brands", "vehicle_categories", "agencies", "airlines")}
+    return quality.load_summary(b, current_flights(s.flights), current_customers(s.customers), lookups)
+
+
+# --- jobs that write: each run writes under a new folder of the session's checkpoint root -----
+
+
+def ingest_reservations(spark, data_dir):
+    out = scratch_path(spark, "ingest")
+    ingest.ingest_reservations(spark, data_dir, out)
+    return ingest.read_current(spark, out, "reservations")
+
+
+def ingest_flights(spark, data_dir):
+    out = scratch_path(spark, "ingest")
+    ingest.ingest_flights(spark, data_dir, out)
+    return ingest.read_current(spark, out, "flights")
+
+
+def ingest_customers(spark, data_dir):
+    out = scratch_path(spark, "ingest")
+    ingest.ingest_customers(spark, data_dir, out)
+    return ingest.read_current(spark, out, "customers")
+
+
+def load_lookup_tables(spark, data_dir):
+    return ingest.load_lookup_tables(spark, data_dir, scratch_path(spark, "lookups"))
+
+
+def export_star_csv(spark, data_dir):
+    return refresh.export_star_csv(spark, data_dir, scratch_path(spark, "export"))
+
+
+def refresh_reports(spark, data_dir):
+    return refresh.refresh_reports(spark, data_dir, scratch_path(spark, "refresh"))
+
+
+def restate_daily_kpis(spark, data_dir):
+    return refresh.restate_daily_kpis(spark, data_dir, scratch_path(spark, "restate"))

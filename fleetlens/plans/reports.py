@@ -134,7 +134,12 @@ def pickup_peak_hours(bookings: DataFrame, brands: DataFrame) -> DataFrame:
 
 def daily_kpis(bookings: DataFrame) -> DataFrame:
     """Daily executive KPIs per pickup date; reads the booking fact only."""
-    agg = bookings.groupBy(F.to_date("pickup_datetime").alias("fecha")).agg(
+    return daily_kpis_finish(daily_kpi_sums(bookings))
+
+
+def daily_kpi_sums(bookings: DataFrame) -> DataFrame:
+    """Per pickup date, the counts and exact sums the daily KPIs are computed from."""
+    return bookings.groupBy(F.to_date("pickup_datetime").alias("fecha")).agg(
         F.count(F.lit(1)).alias("reservas_totales"),
         F.count_distinct("customer_id").alias("clientes_unicos"),
         F.count_if(_is("status", NO_SHOW)).alias("no_shows"),
@@ -144,7 +149,6 @@ def daily_kpis(bookings: DataFrame) -> DataFrame:
         F.count_if(F.col("is_vip")).alias("reservas_vip"),
         F.count_if(F.col("is_corporate")).alias("reservas_corp"),
     )
-    return daily_kpis_finish(agg)
 
 
 def daily_kpis_finish(agg: DataFrame) -> DataFrame:
@@ -238,6 +242,7 @@ __all__ = [
     "no_show_by_brand_month",
     "pickup_peak_hours",
     "daily_kpis",
+    "daily_kpi_sums",
     "daily_kpis_finish",
     "agency_profitability",
     "daily_flight_flow",
