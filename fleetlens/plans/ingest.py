@@ -65,7 +65,9 @@ def _publish_feed(current: DataFrame, invalid: DataFrame | None, out_dir: str, n
                   date_col: str | None, part_col: str | None = None) -> IngestResult:
     part = None
     if date_col:
-        current = current.withColumn(part_col, F.to_date(date_col))
+        # Rebalance on the partition column: few files per date, with adaptive
+        # execution splitting a heavy date across tasks and merging light ones.
+        current = current.withColumn(part_col, F.to_date(date_col)).hint("rebalance", part_col)
         part = [part_col]
     cur_path = store.publish(current, os.path.join(out_dir, name), part)
     q_path = store.publish(invalid, os.path.join(out_dir, f"{name}_quarantine")) if invalid is not None else None

@@ -174,13 +174,19 @@ class DailyKpiStore:
         self.state_path = os.path.join(root, "state")
         self.kpi_path = os.path.join(root, "daily_kpis")
 
-    def _has_success(self, path: str) -> bool:
-        fs, p = store._fs(self.spark, os.path.join(path, "_SUCCESS"))
+    def _has_table(self, path: str) -> bool:
+        fs, p = store._fs(self.spark, path)
         return bool(fs.exists(p))
 
     def _write_dynamic(self, df: DataFrame, path: str, part: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(path))
+        """Replace only the partitions present in ``df``."""
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.write.mode("overwrite").partitionBy(part).parquet(path)
+        finally:
+            self.spark.conf.set(key, before)
 
     def apply(self, batch: DataFrame) -> None:
         """Merge one batch of feed rows."""
@@ -188,7 +194,7 @@ class DailyKpiStore:
         rows = batch.select(*_STATE_COLS).withColumn(
             "bucket", F.pmod(F.xxhash64("reservation_id"), F.lit(self.buckets)).cast("int")
         )
-        has_state = self._has_success(self.state_path)
+        has_state = self._has_table(self.state_path)
         if has_state:
             old = spark.read.parquet(self.state_path)
             touched_buckets = rows.select("bucket").distinct()
