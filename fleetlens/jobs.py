@@ -19,6 +19,7 @@ from fleetlens.operators.latest import (
 )
 from fleetlens.plans import customers, dashboard, history, ingest, operations, periods, quality, refresh, reports
 from fleetlens.session import scratch_path
+from fleetlens.streaming import feeds
 from fleetlens.sources.tables import Sources
 
 
@@ -347,3 +348,23 @@ def refresh_reports(spark, data_dir):
 
 def restate_daily_kpis(spark, data_dir):
     return refresh.restate_daily_kpis(spark, data_dir, scratch_path(spark, "restate"))
+
+
+# --- streaming jobs: each run keeps its state and stream checkpoint in a new folder --------------
+
+
+def stream_reservation_upserts(spark, data_dir):
+    return feeds.stream_reservation_upserts(spark, data_dir, scratch_path(spark, "upserts"))
+
+
+def stream_hourly_arrivals(spark, data_dir):
+    return feeds.stream_hourly_arrivals(spark, data_dir, scratch_path(spark, "arrivals"))
+
+
+def stream_no_show_alerts(spark, data_dir):
+    s = _src(spark, data_dir)
+    return feeds.stream_no_show_alerts(spark, data_dir, scratch_path(spark, "alerts"), s.brands)
+
+
+def stream_daily_revenue(spark, data_dir):
+    return feeds.stream_daily_revenue(spark, data_dir, scratch_path(spark, "revenue"))

@@ -1,0 +1,121 @@
+"""Durable state for feed-driven jobs: a latest-version store and date-partitioned views.
+
+Both are plain Parquet tables in a folder the job owns, updated with dynamic
+partition overwrite so a batch rewrites only the partitions it touches:
+
+* :class:`KeyedLatestStore` keeps the latest version of each key, partitioned
+  by a hash bucket of the key. Merging a batch rewrites the buckets of its keys
+  from (stored rows of those buckets) + (batch rows); latest-wins is
+  idempotent, so replaying a batch after a failure changes nothing.
+* :class:`DateView` keeps aggregates per date (and finer groups), partitioned
+  by date. After a merge, every date that gained or lost a key is recomputed
+  from the store. A date left empty is written as a tombstone row that
+  :meth:`DateView.table` skips, since an overwrite cannot delete a partition.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlens.operators.latest import latest_version
+from fleetlens.session import checkpoint_root
+from fleetlens.sources import store
+
+BUCKETS = 64
+_BUCKET = "_bucket"
+_LIVE = "_live"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = store._fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
+    """Replace only the partitions of ``path`` that occur in ``df``."""
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy(part).parquet(path)
+    finally:
+        spark.conf.set(key, before)
+
+
+class KeyedLatestStore:
+    """Latest version per key, merged batch by batch."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, version_col: str, buckets: int = BUCKETS):
+        checkpoint_root(spark)
+        self.spark, self.path, self.key, self.version_col, self.buckets = spark, path, key, version_col, buckets
+
+    def exists(self) -> bool:
+        return _exists(self.spark, self.path)
+
+    def table(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop(_BUCKET)
+
+    def merge(self, rows: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+        """Merge ``rows``; returns (previous stored rows of the touched keys, their rows now)."""
+        rows = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+        keys = rows.select(self.key).distinct().checkpoint(eager=True)
+        if self.exists():
+            old = self.spark.read.parquet(self.path)
+            touched = rows.select(_BUCKET).distinct()
+            old_in = old.join(F.broadcast(touched), _BUCKET, "left_semi")
+            before = old_in.join(keys, self.key, "left_semi").drop(_BUCKET).checkpoint(eager=True)
+            merged = latest_version(old_in.unionByName(rows), self.key, self.version_col)
+        else:
+            before = None
+            merged = latest_version(rows, self.key, self.version_col)
+        overwrite_partitions(merged.checkpoint(eager=True), self.path, _BUCKET)
+        after = self.table().join(keys, self.key, "left_semi").checkpoint(eager=True)
+        return before, after
+
+
+class DateView:
+    """Aggregates per date recomputed from a store for the dates a merge touched.
+
+    ``aggregate`` maps store rows (already restricted to the touched dates) to a
+    DataFrame with a ``date`` column plus group and measure columns.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, date_of: Callable[[], Column],
+                 aggregate: Callable[[DataFrame], DataFrame]):
+        self.spark, self.path, self.date_of, self.aggregate = spark, path, date_of, aggregate
+
+    def refresh(self, source: DataFrame, before: DataFrame | None, after: DataFrame) -> DataFrame:
+        """Recompute touched dates; returns the fresh rows of those dates."""
+        dates = after.select(self.date_of().alias("date"))
+        if before is not None:
+            dates = dates.unionByName(before.select(self.date_of().alias("date")))
+        dates = dates.distinct().checkpoint(eager=True)
+        rows = source.join(F.broadcast(dates), self.date_of() == dates["date"], "left_semi")
+        fresh = self.aggregate(rows).withColumn(_LIVE, F.lit(True))
+        empty = dates.join(fresh.select("date").distinct(), "date", "left_anti")
+        tombs = empty.select("date", F.lit(False).alias(_LIVE))
+        out = fresh.unionByName(tombs, allowMissingColumns=True).checkpoint(eager=True)
+        overwrite_partitions(out, self.path, "date")
+        return out.filter(F.col(_LIVE)).drop(_LIVE)
+
+    def table(self) -> DataFrame:
+        df = self.spark.read.parquet(self.path)
+        return df.filter(F.col(_LIVE)).drop(_LIVE).withColumn("date", F.col("date").cast("date"))
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under its batch id; replaying the batch replaces them."""
+    overwrite_partitions(df.withColumn("batch_id", F.lit(int(batch_id))), path, "batch_id")
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(path) if _exists(spark, path) else None
+
+
+def folder(root: str, *parts: str) -> str:
+    return os.path.join(root, *parts)
