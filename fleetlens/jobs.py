@@ -17,7 +17,18 @@ from fleetlens.operators.latest import (
     current_flights,
     latest_version_where,
 )
-from fleetlens.plans import customers, dashboard, history, ingest, operations, periods, quality, refresh, reports
+from fleetlens.plans import (
+    customers,
+    dashboard,
+    history,
+    ingest,
+    measures,
+    operations,
+    periods,
+    quality,
+    refresh,
+    reports,
+)
 from fleetlens.session import scratch_path
 from fleetlens.streaming import feeds
 from fleetlens.sources.tables import Sources
@@ -368,3 +379,12 @@ def stream_no_show_alerts(spark, data_dir):
 
 def stream_daily_revenue(spark, data_dir):
     return feeds.stream_daily_revenue(spark, data_dir, scratch_path(spark, "revenue"))
+
+
+# --- measures -----------------------------------------------------------------------------------
+
+
+def evaluate_measures(spark, data_dir):
+    """All dashboard measures per calendar month, bookings and flights side by side."""
+    star = measures.Star.from_sources(spark, data_dir)
+    return measures.evaluate_measures(star, measures.MEASURE_ORDER, by=("year", "month"))
