@@ -18,11 +18,13 @@ from fleetlens.operators.latest import (
     latest_version_where,
 )
 from fleetlens.plans import (
+    approximate,
     customers,
     dashboard,
     history,
     ingest,
     measures,
+    models,
     operations,
     periods,
     quality,
@@ -388,3 +390,41 @@ def evaluate_measures(spark, data_dir):
     """All dashboard measures per calendar month, bookings and flights side by side."""
     star = measures.Star.from_sources(spark, data_dir)
     return measures.evaluate_measures(star, measures.MEASURE_ORDER, by=("year", "month"))
+
+
+# --- approximate aggregates ---------------------------------------------------------------------
+
+
+def approx_unique_customers_by_month(spark, data_dir):
+    return approximate.approx_unique_customers_by_month(_bookings(spark, data_dir)[1])
+
+
+def approx_ticket_percentiles_by_brand(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return approximate.approx_ticket_percentiles_by_brand(b, s.brands)
+
+
+def approx_top_customers(spark, data_dir):
+    return approximate.approx_top_customers(_bookings(spark, data_dir)[1])
+
+
+# --- predictive models --------------------------------------------------------------------------
+
+
+def no_show_risk_scores(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return models.no_show_risk_scores(s.reservations, b, s.agencies, s.vehicle_categories)
+
+
+def flight_delay_risk(spark, data_dir):
+    s = _src(spark, data_dir)
+    return models.flight_delay_risk(current_flights(s.flights))
+
+
+def daily_pickup_forecast(spark, data_dir):
+    return models.daily_pickup_forecast(spark, _bookings(spark, data_dir)[1])
+
+
+def customer_segments(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return models.customer_segments(b, current_customers(s.customers), s.agencies)

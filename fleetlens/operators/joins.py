@@ -29,3 +29,15 @@ def bounded(df: DataFrame) -> DataFrame:
     """Broadcast a table whose size is bounded by construction (a date or month spine, a
     per-month or per-lookup summary); its row count does not grow with the facts."""
     return F.broadcast(df)
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of an aggregate of at most one row to every row of ``df``.
+
+    The aggregate is broadcast and matched on a constant key, so this is a
+    lookup of one row, not a pairing of two tables; ``df`` keeps its rows (with
+    nulls when the aggregate is empty).
+    """
+    return df.withColumn("_one", F.lit(1)).join(
+        F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one", "left"
+    ).drop("_one")

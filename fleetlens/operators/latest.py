@@ -57,3 +57,9 @@ def latest_version_where(df: DataFrame, key: str, version_col: str, predicate) -
     keys = df.filter(predicate).select(key).distinct()
     candidates = df.join(keys, key, "left_semi")
     return latest_version(candidates, key, version_col).filter(predicate)
+
+
+def first_version(df: DataFrame, key: str, version_col: str) -> DataFrame:
+    """Keep, per ``key``, one row with the smallest ``version_col`` (the version first sent)."""
+    w = Window.partitionBy(key).orderBy(F.col(version_col).asc())
+    return df.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)

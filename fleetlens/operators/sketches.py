@@ -1,0 +1,71 @@
+"""Frequent-item sketch: Misra-Gries summaries built per partition and merged by key.
+
+Each task keeps at most ``k`` counters over its rows (pandas inside the task,
+batch by batch). A summary undercounts any item by at most n/(k+1) for its n
+rows, and summaries merge by adding counters, so after summing per item
+across tasks every estimate is within N/(k+1) below the true count, for N rows
+in all. Only the summaries (at most ``k`` rows per task) are shuffled, so the
+hot account that holds a large share of the rows costs one counter per task.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetlens.operators.joins import attach_row
+
+# Task code of this module travels with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction: keep the k largest counters, lowered by the (k+1)-th count."""
+    if len(counts) <= k:
+        return counts
+    ordered = counts.sort_values(ascending=False)
+    cut = ordered.iloc[k]
+    kept = ordered.iloc[:k] - cut
+    return kept[kept > 0]
+
+
+def _summaries(k: int, item: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            values = batch[item].dropna()
+            rows += len(batch)
+            counts = values.value_counts()
+            counters = _reduce(counters.add(counts, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"item": counters.index.astype("int64"), "count": counters.values.astype("int64")})
+        # One extra row carries the task's row count.
+        total = pd.DataFrame({"item": [None], "count": [rows]})
+        yield pd.concat([out, total], ignore_index=True).astype({"count": "int64"})
+
+    return run
+
+
+def frequent_items(df: DataFrame, item: str, min_share: float, counters: int = 2000) -> DataFrame:
+    """Items holding at least ``min_share`` of rows (plus possibly items near it), with estimated counts.
+
+    Returns ``item``, ``estimate`` (never above the true count, at most N/(counters+1) below
+    it) and ``total`` (N). Every item with a true share of at least ``min_share`` is listed.
+    """
+    summaries = df.select(F.col(item).cast("long").alias(item)).mapInPandas(
+        _summaries(counters, item), "item long, count long"
+    )
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("estimate"))
+    total = merged.filter(F.col("item").isNull()).select(F.col("estimate").alias("total"))
+    items = merged.filter(F.col("item").isNotNull())
+    slack = F.col("total") / F.lit(counters + 1)
+    return (
+        attach_row(items, total)
+        .filter(F.col("estimate") >= F.col("total") * F.lit(min_share) - slack)
+        .select(F.col("item").alias(item), "estimate", "total")
+    )

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import pct_or_zero, safe_divide
 from fleetlens.operators.calendar import build_calendar
-from fleetlens.operators.joins import bounded, broadcast_if_small
+from fleetlens.operators.joins import attach_row, bounded, broadcast_if_small
 from fleetlens.operators.latest import current_bookings, current_customers, current_flights
 from fleetlens.sources.tables import Sources
 
@@ -342,10 +342,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def _join_single(left: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of an at-most-one-row aggregate to every row (nulls when it is empty)."""
-    return left.withColumn("_one", F.lit(1)).join(
-        F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one", "left"
-    ).drop("_one")
+    return attach_row(left, one_row)
 
 
 def _plain(star: Star, fact: str, measures: list[Measure], by: list[str], where: dict) -> DataFrame:
