@@ -66,7 +66,8 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
 # --- booking upserts ----------------------------------------------------------------------------
 
 
-def stream_reservation_upserts(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def stream_reservation_upserts(spark: SparkSession, data_dir: str, root: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate each micro-batch, quarantine invalid rows, upsert the latest version per booking."""
     current = KeyedLatestStore(spark, os.path.join(root, "reservations"), "reservation_id", "updated_at")
     quarantine = os.path.join(root, "reservations_quarantine")
@@ -76,7 +77,8 @@ def stream_reservation_upserts(spark: SparkSession, data_dir: str, root: str) ->
         append_batch(invalid, quarantine, batch_id)
         current.merge(valid)
 
-    run_until_caught_up(feed_stream(spark, data_dir, "reservations"), handle, os.path.join(root, "_checkpoint"))
+    stream = feed_stream(spark, data_dir, "reservations", max_files_per_trigger)
+    run_until_caught_up(stream, handle, os.path.join(root, "_checkpoint"))
     return current.table().select(*SCHEMAS["reservations"].fieldNames())
 
 
@@ -104,7 +106,7 @@ def _watermark(spark: SparkSession, path: str, batch: DataFrame, col: str):
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str, root: str,
-                           close_hours: int = HOUR_CLOSE_HOURS) -> DataFrame:
+                           close_hours: int = HOUR_CLOSE_HOURS, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arrivals per hour; reports later than the hour's end + ``close_hours`` are dropped.
 
     The latest kept report per flight is stored; each batch recomputes the
@@ -132,7 +134,8 @@ def stream_hourly_arrivals(spark: SparkSession, data_dir: str, root: str,
                                    "hour_start", "left_anti")
         append_batch(closing, closed_log, batch_id)
 
-    run_until_caught_up(feed_stream(spark, data_dir, "flights"), handle, os.path.join(root, "_checkpoint"))
+    stream = feed_stream(spark, data_dir, "flights", max_files_per_trigger)
+    run_until_caught_up(stream, handle, os.path.join(root, "_checkpoint"))
     return view.table().select("hour_start", "flights", "cancelled", "passengers")
 
 
@@ -152,7 +155,8 @@ def _brand_days(brands: DataFrame):
 
 
 def stream_no_show_alerts(spark: SparkSession, data_dir: str, root: str, brands: DataFrame,
-                          target: float = ALERT_TARGET, min_bookings: int = ALERT_MIN_BOOKINGS) -> DataFrame:
+                          target: float = ALERT_TARGET, min_bookings: int = ALERT_MIN_BOOKINGS,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert on (pickup day, brand) whose no-show rate is above ``target`` with enough bookings.
 
     Alerts are logged once, in the batch that first raises them; the returned
@@ -173,7 +177,8 @@ def stream_no_show_alerts(spark: SparkSession, data_dir: str, root: str, brands:
                                ["date", "brand_name"], "left_anti")
         append_batch(fresh, alert_log, batch_id)
 
-    run_until_caught_up(feed_stream(spark, data_dir, "reservations"), handle, os.path.join(root, "_checkpoint"))
+    stream = feed_stream(spark, data_dir, "reservations", max_files_per_trigger)
+    run_until_caught_up(stream, handle, os.path.join(root, "_checkpoint"))
     return view.table().filter(raised).select("date", "brand_name", "bookings", "no_shows", "no_show_pct")
 
 
@@ -186,7 +191,8 @@ def _revenue_days(rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str, freeze_days: int = DAY_FREEZE_DAYS) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str, freeze_days: int = DAY_FREEZE_DAYS,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Bookings and revenue per pickup day; a day stops changing ``freeze_days`` after it ends."""
     kept = KeyedLatestStore(spark, os.path.join(root, "reservations"), "reservation_id", "updated_at")
     view = DateView(spark, os.path.join(root, "days"), lambda: F.to_date("pickup_datetime"), _revenue_days)
@@ -199,7 +205,8 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str, freeze_d
         before, after = kept.merge(rows)
         view.refresh(kept.table(), before, after)
 
-    run_until_caught_up(feed_stream(spark, data_dir, "reservations"), handle, os.path.join(root, "_checkpoint"))
+    stream = feed_stream(spark, data_dir, "reservations", max_files_per_trigger)
+    run_until_caught_up(stream, handle, os.path.join(root, "_checkpoint"))
     return view.table().select("date", "bookings", F.col("revenue").cast("decimal(22,2)").alias("revenue"))
 
 

@@ -114,7 +114,13 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    """The rows logged so far, or None before the first non-empty batch."""
+    if not _exists(spark, path):
+        return None
+    fs, p = store._fs(spark, path)
+    if not any(st.getPath().getName().startswith("batch_id=") for st in fs.listStatus(p)):
+        return None
+    return spark.read.parquet(path)
 
 
 def folder(root: str, *parts: str) -> str:
