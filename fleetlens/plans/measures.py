@@ -517,3 +517,36 @@ def evaluate_measures(star: Star, names: list[str] | tuple[str, ...], by=(), whe
             c = F.coalesce(c, F.lit(0).cast("long" if m.kind == "mtd" else "double"))
         cols.append(c.alias(m.name))
     return result.select(*by, *cols)
+
+
+# --- building new measures ----------------------------------------------------------------------
+
+
+def filtered_measure(name: str, base: str, column: str, value) -> Measure:
+    """``base`` evaluated with ``column = value``, replacing any grouping or filter on ``column``."""
+    src = MEASURES[base]
+    if any(b.override and b.override[0] != column for b in src.bases.values()):
+        raise ValueError(f"{base} already fixes another column")
+    bases = {k: Base(b.kind, b.column, b.when, (column, value)) for k, b in src.bases.items()}
+    measure = Measure(name, src.fact, bases, src.finish)
+    MEASURES[name] = measure
+    return measure
+
+
+def month_to_date(name: str, base: str) -> Measure:
+    """Running total of an additive booking count or revenue from the 1st of the cell's month."""
+    src = MEASURES[base]
+    if set(src.bases) not in ({"n"}, {"v"}) or src.fact != "bookings":
+        raise ValueError("month-to-date needs a booking count (n) or revenue (v) measure")
+    measure = Measure(name, "bookings", src.bases, src.finish, kind="mtd")
+    MEASURES[name] = measure
+    return measure
+
+
+def rank_members(name: str, base: str, column: str, descending: bool = True) -> Measure:
+    """Rank of each member of ``column`` by ``base`` among all members (filters on ``column`` ignored)."""
+    src = MEASURES[base]
+    measure = Measure(name, src.fact, src.bases, src.finish, kind="rank", rank_column=column,
+                      rank_descending=descending)
+    MEASURES[name] = measure
+    return measure

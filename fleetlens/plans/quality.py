@@ -105,6 +105,15 @@ def expected_amount(rate: Column, days: Column) -> Column:
     return F.round(rate * days.cast("decimal(10,0)") * F.lit(TAX_RATE).cast("decimal(4,2)"), 2).cast("decimal(12,2)")
 
 
+def price_reservations(bookings: DataFrame, categories: DataFrame) -> DataFrame:
+    """Set each booking's daily rate from its category and its amount to rate x days x tax."""
+    rates = broadcast_if_small(categories.select("category_id", F.col("daily_rate").alias("_rate")))
+    priced = bookings.join(rates, "category_id", "left")
+    return priced.withColumn("daily_rate_applied", F.col("_rate").cast("decimal(12,2)")).withColumn(
+        "total_amount", expected_amount(F.col("_rate"), F.col("rental_days"))
+    ).drop("_rate").select(*bookings.columns)
+
+
 def price_check_reservations(bookings: DataFrame, categories: DataFrame) -> DataFrame:
     """Current bookings whose amount is missing or differs from rate x days x 1.13."""
     priced = bookings.select("reservation_id", "category_id", "rental_days", "total_amount").join(

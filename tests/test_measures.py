@@ -64,3 +64,18 @@ def test_every_measure_evaluates_by_month(star):
     df = evaluate_measures(star, MEASURE_ORDER, by=("year", "month"))
     assert df.columns == ["year", "month", *MEASURE_ORDER]
     assert df.count() >= 18
+
+
+def test_user_defined_measures(star):
+    from fleetlens.plans.measures import derived_measure, filtered_measure, month_to_date, rank_members
+
+    filtered_measure("weekend_revenue_test", "total_revenue", "is_weekend", True)
+    month_to_date("cancelled_mtd_test", "total_reservations")
+    rank_members("brand_volume_rank_test", "total_reservations", "brand_name")
+    derived_measure("revenue_per_booking_test", ["total_revenue", "total_reservations"],
+                    lambda r, n: F.try_divide(r.cast("double"), n.cast("double")))
+    row = evaluate_measures(star, ["weekend_revenue_test", "revenue_per_booking_test"]).first()
+    weekend = star.bookings.filter(F.weekday(F.to_date("pickup_datetime")) >= 5).agg(F.sum("total_amount")).first()[0]
+    assert row.weekend_revenue_test == weekend
+    ranks = evaluate_measures(star, ["brand_volume_rank_test"], by=("brand_name",)).collect()
+    assert sorted(r.brand_volume_rank_test for r in ranks)[0] == 1
