@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import ratio
-from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.joins import attach_row, broadcast_if_small
 
 # Sales tax included in every booking amount.
 TAX_RATE = "1.13"
@@ -54,7 +54,6 @@ def data_quality_report(
         reservations.join(broadcast_if_small(brands.select("brand_id", F.lit(True).alias("_b"))), "brand_id", "left")
         .join(broadcast_if_small(categories.select("category_id", F.lit(True).alias("_c"))), "category_id", "left")
         .join(broadcast_if_small(agencies.select("agency_id", F.lit(True).alias("_a"))), "agency_id", "left")
-        .join(customers.select("customer_id").distinct().withColumn("_k", F.lit(True)), "customer_id", "left")
     )
     r_counts = r.agg(
         F.count_if(F.col("agency_id").isNull()).alias("null_agency"),
@@ -63,9 +62,15 @@ def data_quality_report(
         F.count_if(F.col("_b").isNull()).alias("unknown_brand"),
         F.count_if(F.col("_c").isNull()).alias("unknown_category"),
         F.count_if(F.col("agency_id").isNotNull() & F.col("_a").isNull()).alias("unknown_agency"),
-        F.count_if(F.col("_k").isNull()).alias("unknown_customer"),
         F.count_if(F.col("created_at") > F.col("pickup_datetime")).alias("created_after_pickup"),
     )
+    # Rows per customer id are counted before meeting the customer table, so the hot
+    # pool account crosses the shuffle as one partial count per task, not as its rows.
+    per_customer = reservations.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    unknown = per_customer.join(customers.select("customer_id").distinct(), "customer_id", "left_anti").agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("unknown_customer")
+    )
+    r_counts = attach_row(r_counts, unknown)
     r_rep = _repeat_count(reservations, "reservation_id", "updated_at")
     r_rules = ["exact_repeat", "null_agency", "null_amount", "null_flags", "unknown_brand", "unknown_category",
                "unknown_agency", "unknown_customer", "created_after_pickup"]
