@@ -388,7 +388,7 @@ def stream_daily_revenue(spark, data_dir):
 
 def evaluate_measures(spark, data_dir):
     """All dashboard measures per calendar month, bookings and flights side by side."""
-    star = measures.Star.from_sources(spark, data_dir)
+    star = measures.Star.from_sources(spark, data_dir, materialize=True)
     return measures.evaluate_measures(star, measures.MEASURE_ORDER, by=("year", "month"))
 
 

@@ -34,6 +34,7 @@ from fleetlens.functions.numeric import pct_or_zero, safe_divide
 from fleetlens.operators.calendar import build_calendar
 from fleetlens.operators.joins import attach_row, bounded, broadcast_if_small
 from fleetlens.operators.latest import current_bookings, current_customers, current_flights
+from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import Sources
 
 # Dashboard constants.
@@ -82,10 +83,20 @@ class Star:
     calendar: DataFrame
 
     @classmethod
-    def from_sources(cls, spark: SparkSession, data_dir: str, calendar: DataFrame | None = None) -> Star:
+    def from_sources(cls, spark: SparkSession, data_dir: str, calendar: DataFrame | None = None,
+                     materialize: bool = False) -> Star:
+        """The star of a data folder. With ``materialize``, the current facts are deduplicated
+        once and checkpointed, so evaluating many measures reuses them instead of
+        deduplicating the feeds again in every branch of the plan."""
         s = Sources(spark, data_dir)
+        bookings = current_bookings(s.reservations).select(*BOOKING_FACT_COLUMNS)
+        flights = current_flights(s.flights)
+        if materialize:
+            checkpoint_root(spark)
+            bookings = bookings.checkpoint(eager=True)
+            flights = flights.checkpoint(eager=True)
         return cls(
-            current_bookings(s.reservations), current_flights(s.flights), current_customers(s.customers),
+            bookings, flights, current_customers(s.customers),
             s.brands, s.vehicle_categories, s.agencies, s.airlines,
             calendar if calendar is not None else build_calendar(spark),
         )
