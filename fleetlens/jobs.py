@@ -289,11 +289,15 @@ def late_row_report(spark, data_dir):
 
 
 def reservation_version_history(spark, data_dir):
-    return history.reservation_version_history(_src(spark, data_dir).reservations)
+    """Built incrementally (initial load + monthly merges) in a new folder of the checkpoint root."""
+    return history.replay_history(_src(spark, data_dir).reservations, scratch_path(spark, "history"),
+                                  "reservation_id", "updated_at", ["status", "rental_days", "total_amount"])
 
 
 def customer_history_scd2(spark, data_dir):
-    return history.customer_history_scd2(_src(spark, data_dir).customers)
+    """Built incrementally (initial load + monthly merges) in a new folder of the checkpoint root."""
+    return history.replay_history(_src(spark, data_dir).customers, scratch_path(spark, "history"),
+                                  "customer_id", "updated_at", ["email", "phone", "is_vip", "is_corporate"])
 
 
 def status_transition_counts(spark, data_dir):

@@ -46,3 +46,22 @@ def status_transition_counts(reservations: DataFrame) -> DataFrame:
     return pairs.filter(F.col("_prev").isNotNull()).groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions")
     )
+
+
+def replay_history(feed: DataFrame, root: str, key: str, version_col: str, value_cols: list[str],
+                   later_months: int = 3) -> DataFrame:
+    """Build a type-2 history incrementally: an initial load, then one merge per later month of
+    feed time. Closed versions are written once; see :class:`fleetlens.operators.scd2.Type2History`."""
+    from fleetlens.operators.scd2 import Type2History
+    from fleetlens.plans.refresh import feed_batches
+
+    history = Type2History(feed.sparkSession, root, key, version_col, value_cols)
+    for i, (lo, hi) in enumerate(feed_batches(feed, later_months, version_col)):
+        day = F.to_date(version_col)
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (day >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (day < F.lit(hi))
+        history.merge(feed.filter(cond), recorded=i)
+    return history.table()

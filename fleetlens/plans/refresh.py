@@ -238,9 +238,11 @@ class DailyKpiStore:
         ))
 
 
-def feed_batches(feed: DataFrame, later_months: int = 3) -> list[tuple[object, object]]:
-    """Split points of a feed by month of updated_at: an initial load, then one batch per later month."""
-    months = [r[0] for r in feed.select(F.trunc(F.to_date("updated_at"), "month").alias("m"))
+def feed_batches(feed: DataFrame, later_months: int = 3, time_col: str = "updated_at") -> list[tuple[object, object]]:
+    """Split points of a feed by month of its send time: an initial load, then one batch per later month.
+
+    Only the distinct months are brought to the driver (one row per month)."""
+    months = [r[0] for r in feed.select(F.trunc(F.to_date(time_col), "month").alias("m"))
               .distinct().orderBy("m").collect()]
     if len(months) <= later_months:
         return [(None, None)]

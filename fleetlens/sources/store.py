@@ -107,3 +107,15 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for e in sorted(entries):
             h.update(e.encode())
     return h.hexdigest()[:16]
+
+
+def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
+    """Replace only the partitions of the table at ``path`` that occur in ``df``."""
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy(part).parquet(path)
+    finally:
+        spark.conf.set(key, before)

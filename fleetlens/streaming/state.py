@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.latest import latest_version
 from fleetlens.session import checkpoint_root
 from fleetlens.sources import store
+from fleetlens.sources.store import overwrite_partitions
 
 BUCKETS = 64
 _BUCKET = "_bucket"
@@ -35,18 +36,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
-    """Replace only the partitions of ``path`` that occur in ``df``."""
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(part).parquet(path)
-    finally:
-        spark.conf.set(key, before)
-
-
 class KeyedLatestStore:
     """Latest version per key, merged batch by batch."""
 
