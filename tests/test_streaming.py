@@ -56,3 +56,12 @@ def test_no_show_alerts(spark, split_dir, tmp_path, odd_dir):
     assert_same_rows(rows, duck_rows(sql.load("stream_no_show_alerts"), odd_dir))
     log = spark.read.parquet(os.path.join(str(tmp_path), "alerts"))
     assert log.count() == log.select("date", "brand_name").distinct().count()
+
+
+def test_restated_daily_kpis_equal_daily_report(spark, odd_dir, tmp_path):
+    from fleetlens import jobs
+    from fleetlens.plans import refresh
+
+    restated = refresh.restate_daily_kpis(spark, odd_dir, str(tmp_path), later_months=4).collect()
+    direct = jobs.daily_kpis(spark, odd_dir).collect()
+    assert_same_rows(restated, direct)
