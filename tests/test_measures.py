@@ -79,3 +79,50 @@ def test_user_defined_measures(star):
     assert row.weekend_revenue_test == weekend
     ranks = evaluate_measures(star, ["brand_volume_rank_test"], by=("brand_name",)).collect()
     assert sorted(r.brand_volume_rank_test for r in ranks)[0] == 1
+
+
+def test_known_answers_on_hand_built_bookings(spark):
+    from test_rounding_and_calendar import _fixture
+
+    from fleetlens.operators.calendar import build_calendar
+
+    bookings, brands, customers, categories, agencies = _fixture(spark)
+    empty_flights = spark.createDataFrame([], "flight_id long, airline_id int, flight_number string, origin string, "
+                                              "arrival_datetime timestamp_ntz, is_international boolean, "
+                                              "passengers_estimated int, passengers_actual int, gate string, "
+                                              "status string, reported_at timestamp_ntz")
+    airlines = spark.createDataFrame([], "airline_id int, airline_code string, airline_name string")
+    star = Star(bookings, empty_flights, customers, brands, categories, agencies, airlines, build_calendar(spark))
+    import decimal
+
+    D = decimal.Decimal
+    row = evaluate_measures(star, ["total_reservations", "no_shows", "no_show_pct", "no_show_loss", "total_revenue",
+                                   "avg_daily_revenue", "unique_customers", "daily_occupancy",
+                                   "no_show_vs_target", "no_show_rate_label"]).first()
+    assert (row.total_reservations, row.no_shows, row.no_show_pct) == (8, 2, 25.0)
+    assert (row.no_show_loss, row.total_revenue) == (D("79.10"), D("514.15"))
+    assert abs(row.avg_daily_revenue - 514.15 / 7) < 1e-9
+    assert row.unique_customers == 3
+    assert abs(row.daily_occupancy - 8 / 576) < 1e-12
+    assert (row.no_show_vs_target, row.no_show_rate_label) == ("⚠️ 25.0%", "25.0%")
+
+    mtd = {r.date.isoformat(): (r.reservations_mtd, r.revenue_mtd) for r in
+           evaluate_measures(star, ["reservations_mtd", "revenue_mtd"], by=("date",),
+                             where={"year": 2026, "month": [4, 5, 6]}).collect()}
+    assert mtd["2026-04-01"] == (4, D("248.60"))
+    assert mtd["2026-04-02"] == (4, D("248.60"))
+    assert mtd["2026-04-30"][0] == 6
+    assert mtd["2026-05-01"] == (1, D("28.25"))
+    assert mtd["2026-05-31"] == (2, D("28.25"))
+    assert mtd["2026-06-01"] == (0, None)
+
+    prev = {r.month: r.reservations_vs_prev_month for r in
+            evaluate_measures(star, ["reservations_vs_prev_month"], by=("month",),
+                              where={"year": 2026, "month": [4, 5, 6, 7]}).collect()}
+    assert prev[4] == 0.0 and abs(prev[5] - (2 - 6) / 6) < 1e-12 and prev[6] == -1.0 and prev[7] == 0.0
+
+    ranks = {r.brand_name: r.brand_revenue_rank for r in
+             evaluate_measures(star, ["brand_revenue_rank"], by=("brand_name",)).collect()}
+    assert ranks == {"B3": 1, "B1": 2, "B2": 2, "B4": 4}
+    by_status = evaluate_measures(star, ["no_shows"], by=("status",)).collect()
+    assert {r.no_shows for r in by_status} == {2} and len(by_status) == 4
