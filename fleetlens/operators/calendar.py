@@ -27,15 +27,6 @@ def date_spine(spark: SparkSession, first: dt.date, last: dt.date, name: str = "
     return spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
 
 
-def month_spine(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
-    """First day of every month touched by [first, last], column ``month_start``."""
-    return (
-        date_spine(spark, first, last)
-        .select(F.trunc("date", "month").alias("month_start"))
-        .distinct()
-    )
-
-
 def build_calendar(
     spark: SparkSession,
     first: dt.date = DEFAULT_FIRST_DATE,

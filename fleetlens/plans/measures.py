@@ -124,7 +124,6 @@ class Measure:
     kind: str = "plain"  # plain | mtd | prev_month | per_calendar_day | rank
     rank_column: str | None = None
     rank_descending: bool = True
-    inner: str | None = None
     doc: str = ""
 
 

@@ -67,10 +67,6 @@ class Sources:
         return self.table("airlines")
 
 
-def load_sources(spark: SparkSession, data_dir: str) -> Sources:
-    return Sources(spark, data_dir)
-
-
 def register_star(tables: dict[str, DataFrame]) -> None:
     """Make each table queryable by name from Spark SQL (temporary views of this session)."""
     for name, df in tables.items():

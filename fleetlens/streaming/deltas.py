@@ -1,0 +1,114 @@
+"""Latest-version-per-key streams turned into additive deltas, kept in Spark's state store.
+
+A booking (or flight) can be re-sent many times; an aggregate over "the latest
+version of each key" must remove a key's old contribution when a newer
+version arrives. ``applyInPandasWithState`` keeps, per key, the newest version
+time and the contribution that version made (its group and its measures) in
+the streaming state store, which is partitioned across executors and
+checkpointed with the query. For each newer version it emits two delta rows:
+the old contribution negated and the new one. An older version arriving late
+changes nothing.
+
+The deltas of each micro-batch are summed per group and written under that
+batch's id, so a replayed batch rewrites the same rows; a view is the sum of
+all deltas per group. No step scans or rewrites the state, which stays in the
+state store and changes only for the keys a batch carries.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from fleetlens.session import checkpoint_root
+from fleetlens.sources import store
+
+# Task code of this module travels with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass(frozen=True)
+class DeltaSpec:
+    """What each version of a key contributes: ``groups`` (the aggregate's keys) and
+    ``measures`` (additive numbers), both carried as plain columns of the input rows."""
+
+    key: str
+    version_us: str  # version time as microseconds (long)
+    groups: dict[str, str]  # name -> Spark SQL type (integral; nulls are not allowed)
+    measures: list[str]  # long columns
+
+    def output_schema(self) -> str:
+        return ", ".join([f"{n} {t}" for n, t in self.groups.items()] + [f"{m} long" for m in self.measures]
+                         + ["seen_us long"])
+
+    def state_schema(self) -> str:
+        return ", ".join(["version_us long"] + [f"{n} {t}" for n, t in self.groups.items()]
+                         + [f"{m} long" for m in self.measures])
+
+
+def _latest_delta(spec: DeltaSpec):
+    groups, measures = list(spec.groups), list(spec.measures)
+
+    def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        newest = rows.loc[rows[spec.version_us].idxmax()]
+        seen = int(newest[spec.version_us])
+        out = []
+        if state.exists:
+            old = state.get
+            if seen <= int(old[0]):
+                return
+            old_row = dict(zip(groups + measures, old[1:]))
+            out.append({**{g: int(old_row[g]) for g in groups}, **{m: -int(old_row[m]) for m in measures}})
+        new_row = {g: int(newest[g]) for g in groups}
+        new_row.update({m: int(newest[m]) for m in measures})
+        out.append(new_row)
+        state.update(tuple([seen] + [new_row[g] for g in groups] + [new_row[m] for m in measures]))
+        frame = pd.DataFrame(out, columns=groups + measures)
+        frame["seen_us"] = seen
+        yield frame
+
+    return run
+
+
+def delta_stream(contributions: DataFrame, spec: DeltaSpec) -> DataFrame:
+    """Deltas of the latest-version-per-key aggregate of ``contributions`` (a streaming DataFrame)."""
+    checkpoint_root(contributions.sparkSession)
+    return contributions.groupBy(spec.key).applyInPandasWithState(
+        _latest_delta(spec), spec.output_schema(), spec.state_schema(), "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def write_deltas(path: str, spec: DeltaSpec,
+                 after: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that sums a batch's deltas per group and stores them under its id.
+
+    ``after`` then receives the batch's summed deltas (with the newest version time seen, ``seen_us``).
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        summed = batch.groupBy(*spec.groups).agg(
+            *[F.sum(m).alias(m) for m in spec.measures], F.max("seen_us").alias("seen_us")
+        ).checkpoint(eager=True)
+        store.overwrite_partitions(summed.drop("seen_us").withColumn("batch_id", F.lit(int(batch_id))), path,
+                                   "batch_id")
+        if after is not None:
+            after(summed, batch_id)
+
+    return handle
+
+
+def view(spark: SparkSession, path: str, spec: DeltaSpec) -> DataFrame | None:
+    """Current totals per group: the sum of all stored deltas."""
+    fs, p = store._fs(spark, path)
+    if not fs.exists(p) or not any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(p)):
+        return None
+    deltas = spark.read.parquet(path)
+    return deltas.groupBy(*spec.groups).agg(*[F.sum(m).alias(m) for m in spec.measures])

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from fleetlens.functions.dates import hour_start
 from fleetlens.functions.numeric import pct
 from fleetlens.plans.ingest import validate_reservations
-from fleetlens.session import scratch_path
 from fleetlens.sources import store
 from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.sources.tables import table_path
-from fleetlens.streaming.state import DateView, KeyedLatestStore, append_batch, read_log
+from fleetlens.streaming.deltas import DeltaSpec, delta_stream, view, write_deltas
+from fleetlens.streaming.state import KeyedLatestStore, append_batch, read_log
 
 # Alert thresholds: no-show percentage and minimum bookings of a (day, brand).
 ALERT_TARGET = 10.0
@@ -82,76 +82,92 @@ def stream_reservation_upserts(spark: SparkSession, data_dir: str, root: str,
     return current.table().select(*SCHEMAS["reservations"].fieldNames())
 
 
-# --- hourly arrivals ----------------------------------------------------------------------------
+# --- aggregates over the latest version per key -------------------------------------------------
 
+_EPOCH = dt.datetime(1970, 1, 1)
+_EPOCH_DAY = dt.date(1970, 1, 1)
+
+
+def _micros(col: str) -> F.Column:
+    """A zone-less timestamp as microseconds since 1970-01-01 00:00 (no time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(col))
+
+
+def _from_micros(col: str) -> F.Column:
+    return F.timestamp_add("MICROSECOND", F.col(col), F.lit(_EPOCH).cast("timestamp_ntz"))
 
-def _arrival_hours(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(F.to_date("arrival_datetime").alias("date"), hour_start("arrival_datetime").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.count_if(F.col("status") == "cancelled").alias("cancelled"),
-        F.coalesce(F.sum(F.col("passengers_actual").cast("long")), F.lit(0).cast("long")).alias("passengers"),
-    )
 
+def _day_number(col: str) -> F.Column:
+    return F.datediff(F.to_date(col), F.lit(_EPOCH_DAY))
 
-def _watermark(spark: SparkSession, path: str, batch: DataFrame, col: str):
-    """Newest event time seen so far (stored next to the state), advanced by this batch."""
+
+def _from_day_number(col: str) -> F.Column:
+    return F.date_add(F.lit(_EPOCH_DAY), F.col(col).cast("int"))
+
+
+def _watermark(spark: SparkSession, path: str, newest_us: int | None) -> int | None:
+    """Newest version time seen so far, stored next to the state and advanced by a batch."""
     seen = store.read_marker(spark, path)
-    newest = batch.agg(F.max(col)).first()[0]
-    if seen is not None:
-        prev = dt.datetime.fromisoformat(seen)
-        newest = prev if newest is None or prev > newest else newest
-    if newest is not None:
-        store.write_marker(spark, path, newest.isoformat())
+    prev = int(seen) if seen is not None else None
+    if newest_us is None:
+        return prev
+    newest = newest_us if prev is None else max(prev, newest_us)
+    store.write_marker(spark, path, str(newest))
     return newest
 
 
+ARRIVAL_SPEC = DeltaSpec("flight_id", "version_us", {"hour_us": "long"}, ["flights", "cancelled", "passengers"])
+
+
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str, root: str,
                            close_hours: int = HOUR_CLOSE_HOURS, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arrivals per hour; reports later than the hour's end + ``close_hours`` are dropped.
 
-    The latest kept report per flight is stored; each batch recomputes the
-    dates it touched. An hour is logged as closed, once, when the newest report
-    time seen passes its closing time.
+    Per flight, the newest kept report lives in the streaming state; each batch
+    stores the per-hour changes it causes. An hour is logged as closed, once,
+    when the newest report time seen passes its closing time.
     """
-    kept = KeyedLatestStore(spark, os.path.join(root, "flights"), "flight_id", "reported_at")
-    view = DateView(spark, os.path.join(root, "hours"), lambda: F.to_date("arrival_datetime"), _arrival_hours)
+    deltas_path = os.path.join(root, "hour_deltas")
     closed_log = os.path.join(root, "closed_hours")
     mark = os.path.join(root, "_watermark")
-    closes_at = F.col("hour_start") + F.make_dt_interval(hours=F.lit(1 + close_hours))
+    close_us = (1 + close_hours) * 3_600_000_000
+    hour = hour_start("arrival_datetime")
+    src = (
+        feed_stream(spark, data_dir, "flights", max_files_per_trigger)
+        .filter(F.col("reported_at") <= hour + F.make_dt_interval(hours=F.lit(1 + close_hours)))
+        .select(
+            "flight_id",
+            _micros("reported_at").alias("version_us"),
+            F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), hour).alias("hour_us"),
+            F.lit(1).cast("long").alias("flights"),
+            (F.col("status") == "cancelled").cast("long").alias("cancelled"),
+            F.coalesce(F.col("passengers_actual"), F.lit(0)).cast("long").alias("passengers"),
+        )
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        limit = hour_start("arrival_datetime") + F.make_dt_interval(hours=F.lit(1 + close_hours))
-        rows = batch.filter(F.col("reported_at") <= limit)
-        before, after = kept.merge(rows)
-        view.refresh(kept.table(), before, after)
-        newest = _watermark(spark, mark, batch, "reported_at")
-        if newest is None:
+    def log_closed(summed: DataFrame, batch_id: int) -> None:
+        newest = _watermark(spark, mark, summed.agg(F.max("seen_us")).first()[0])
+        hours = view(spark, deltas_path, ARRIVAL_SPEC)
+        if newest is None or hours is None:
             return
-        closing = view.table().filter(closes_at <= F.lit(newest))
+        closing = hours.filter((F.col("flights") > 0) & (F.col("hour_us") + close_us <= newest))
         logged = read_log(spark, closed_log)
         if logged is not None:
-            closing = closing.join(logged.filter(F.col("batch_id") != batch_id).select("hour_start"),
-                                   "hour_start", "left_anti")
+            closing = closing.join(logged.filter(F.col("batch_id") != batch_id).select("hour_us"), "hour_us",
+                                   "left_anti")
         append_batch(closing, closed_log, batch_id)
 
-    stream = feed_stream(spark, data_dir, "flights", max_files_per_trigger)
-    run_until_caught_up(stream, handle, os.path.join(root, "_checkpoint"))
-    return view.table().select("hour_start", "flights", "cancelled", "passengers")
+    run_until_caught_up(delta_stream(src, ARRIVAL_SPEC), write_deltas(deltas_path, ARRIVAL_SPEC, log_closed),
+                        os.path.join(root, "_checkpoint"))
+    hours = view(spark, deltas_path, ARRIVAL_SPEC)
+    return hours.filter(F.col("flights") > 0).select(
+        _from_micros("hour_us").alias("hour_start"), "flights", "cancelled", "passengers"
+    )
 
 
 # --- no-show alerts -----------------------------------------------------------------------------
 
-
-def _brand_days(brands: DataFrame):
-    def aggregate(rows: DataFrame) -> DataFrame:
-        return (
-            rows.join(F.broadcast(brands.select("brand_id", "brand_name")), "brand_id")
-            .groupBy(F.to_date("pickup_datetime").alias("date"), "brand_name")
-            .agg(F.count(F.lit(1)).alias("bookings"), F.count_if(F.col("status") == "no_show").alias("no_shows"))
-            .withColumn("no_show_pct", pct("no_shows", "bookings"))
-        )
-
-    return aggregate
+ALERT_SPEC = DeltaSpec("reservation_id", "version_us", {"day": "int", "brand_id": "int"}, ["bookings", "no_shows"])
 
 
 def stream_no_show_alerts(spark: SparkSession, data_dir: str, root: str, brands: DataFrame,
@@ -162,53 +178,68 @@ def stream_no_show_alerts(spark: SparkSession, data_dir: str, root: str, brands:
     Alerts are logged once, in the batch that first raises them; the returned
     table is the set of (day, brand) above target on the current bookings.
     """
-    current = KeyedLatestStore(spark, os.path.join(root, "reservations"), "reservation_id", "updated_at")
-    view = DateView(spark, os.path.join(root, "brand_days"), lambda: F.to_date("pickup_datetime"), _brand_days(brands))
+    deltas_path = os.path.join(root, "brand_day_deltas")
     alert_log = os.path.join(root, "alerts")
-    raised = (F.col("bookings") >= min_bookings) & (F.col("no_show_pct") > F.lit(float(target)))
+    names = brands.select("brand_id", "brand_name")
+    src = feed_stream(spark, data_dir, "reservations", max_files_per_trigger).select(
+        "reservation_id",
+        _micros("updated_at").alias("version_us"),
+        _day_number("pickup_datetime").alias("day"),
+        "brand_id",
+        F.lit(1).cast("long").alias("bookings"),
+        (F.col("status") == "no_show").cast("long").alias("no_shows"),
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        cols = ["reservation_id", "brand_id", "pickup_datetime", "status", "updated_at"]
-        before, after = current.merge(batch.select(*cols))
-        fresh = view.refresh(current.table(), before, after).filter(raised)
+    def alerts(totals: DataFrame) -> DataFrame:
+        return (
+            totals.join(F.broadcast(names), "brand_id")
+            .withColumn("no_show_pct", pct("no_shows", "bookings"))
+            .filter((F.col("bookings") >= min_bookings) & (F.col("no_show_pct") > F.lit(float(target))))
+            .select(_from_day_number("day").alias("date"), "brand_name", "bookings", "no_shows", "no_show_pct")
+        )
+
+    def raise_new(summed: DataFrame, batch_id: int) -> None:
+        touched = summed.select("day", "brand_id")
+        totals = view(spark, deltas_path, ALERT_SPEC).join(touched, ["day", "brand_id"], "left_semi")
+        fresh = alerts(totals)
         logged = read_log(spark, alert_log)
         if logged is not None:
             fresh = fresh.join(logged.filter(F.col("batch_id") != batch_id).select("date", "brand_name"),
                                ["date", "brand_name"], "left_anti")
         append_batch(fresh, alert_log, batch_id)
 
-    stream = feed_stream(spark, data_dir, "reservations", max_files_per_trigger)
-    run_until_caught_up(stream, handle, os.path.join(root, "_checkpoint"))
-    return view.table().filter(raised).select("date", "brand_name", "bookings", "no_shows", "no_show_pct")
+    run_until_caught_up(delta_stream(src, ALERT_SPEC), write_deltas(deltas_path, ALERT_SPEC, raise_new),
+                        os.path.join(root, "_checkpoint"))
+    return alerts(view(spark, deltas_path, ALERT_SPEC))
 
 
 # --- running daily revenue ----------------------------------------------------------------------
 
-
-def _revenue_days(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(F.to_date("pickup_datetime").alias("date")).agg(
-        F.count(F.lit(1)).alias("bookings"), F.sum("total_amount").alias("revenue")
-    )
+REVENUE_SPEC = DeltaSpec("reservation_id", "version_us", {"day": "int"}, ["bookings", "cents", "priced"])
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str, freeze_days: int = DAY_FREEZE_DAYS,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Bookings and revenue per pickup day; a day stops changing ``freeze_days`` after it ends."""
-    kept = KeyedLatestStore(spark, os.path.join(root, "reservations"), "reservation_id", "updated_at")
-    view = DateView(spark, os.path.join(root, "days"), lambda: F.to_date("pickup_datetime"), _revenue_days)
+    deltas_path = os.path.join(root, "day_deltas")
     freeze_at = F.date_add(F.to_date("pickup_datetime"), 1 + freeze_days).cast("timestamp_ntz")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("reservation_id", "pickup_datetime", "total_amount", "updated_at").filter(
-            F.col("updated_at") <= freeze_at
+    src = (
+        feed_stream(spark, data_dir, "reservations", max_files_per_trigger)
+        .filter(F.col("updated_at") <= freeze_at)
+        .select(
+            "reservation_id",
+            _micros("updated_at").alias("version_us"),
+            _day_number("pickup_datetime").alias("day"),
+            F.lit(1).cast("long").alias("bookings"),
+            F.coalesce((F.col("total_amount") * 100).cast("long"), F.lit(0).cast("long")).alias("cents"),
+            F.col("total_amount").isNotNull().cast("long").alias("priced"),
         )
-        before, after = kept.merge(rows)
-        view.refresh(kept.table(), before, after)
-
-    stream = feed_stream(spark, data_dir, "reservations", max_files_per_trigger)
-    run_until_caught_up(stream, handle, os.path.join(root, "_checkpoint"))
-    return view.table().select("date", "bookings", F.col("revenue").cast("decimal(22,2)").alias("revenue"))
-
-
-def new_root(spark: SparkSession, label: str) -> str:
-    return scratch_path(spark, label)
+    )
+    run_until_caught_up(delta_stream(src, REVENUE_SPEC), write_deltas(deltas_path, REVENUE_SPEC),
+                        os.path.join(root, "_checkpoint"))
+    days = view(spark, deltas_path, REVENUE_SPEC)
+    return days.filter(F.col("bookings") > 0).select(
+        _from_day_number("day").alias("date"),
+        "bookings",
+        F.when(F.col("priced") > 0, (F.col("cents").cast("decimal(38,0)") / 100).cast("decimal(22,2)")).alias("revenue"),
+    )

@@ -1,24 +1,17 @@
-"""Durable state for feed-driven jobs: a latest-version store and date-partitioned views.
-
-Both are plain Parquet tables in a folder the job owns, updated with dynamic
-partition overwrite so a batch rewrites only the partitions it touches:
-
-* :class:`KeyedLatestStore` keeps the latest version of each key, partitioned
-  by a hash bucket of the key. Merging a batch rewrites the buckets of its keys
-  from (stored rows of those buckets) + (batch rows); latest-wins is
-  idempotent, so replaying a batch after a failure changes nothing.
-* :class:`DateView` keeps aggregates per date (and finer groups), partitioned
-  by date. After a merge, every date that gained or lost a key is recomputed
-  from the store. A date left empty is written as a tombstone row that
-  :meth:`DateView.table` skips, since an overwrite cannot delete a partition.
+"""Durable tables for feed-driven jobs: the current-version table and per-batch logs.
+
+:class:`KeyedLatestStore` is the table a change feed is upserted into: the
+latest version of each key, as Parquet partitioned by a hash bucket of the key.
+Merging a batch rewrites only the buckets of its keys (dynamic partition
+overwrite), from the stored rows of those buckets plus the batch rows;
+latest-wins is idempotent, so replaying a batch after a failure changes
+nothing. Logs written by micro-batches are partitioned by batch id, so a
+replayed batch replaces its own rows.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.latest import latest_version
@@ -67,36 +60,6 @@ class KeyedLatestStore:
         return before, after
 
 
-class DateView:
-    """Aggregates per date recomputed from a store for the dates a merge touched.
-
-    ``aggregate`` maps store rows (already restricted to the touched dates) to a
-    DataFrame with a ``date`` column plus group and measure columns.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, date_of: Callable[[], Column],
-                 aggregate: Callable[[DataFrame], DataFrame]):
-        self.spark, self.path, self.date_of, self.aggregate = spark, path, date_of, aggregate
-
-    def refresh(self, source: DataFrame, before: DataFrame | None, after: DataFrame) -> DataFrame:
-        """Recompute touched dates; returns the fresh rows of those dates."""
-        dates = after.select(self.date_of().alias("date"))
-        if before is not None:
-            dates = dates.unionByName(before.select(self.date_of().alias("date")))
-        dates = dates.distinct().checkpoint(eager=True)
-        rows = source.join(F.broadcast(dates), self.date_of() == dates["date"], "left_semi")
-        fresh = self.aggregate(rows).withColumn(_LIVE, F.lit(True))
-        empty = dates.join(fresh.select("date").distinct(), "date", "left_anti")
-        tombs = empty.select("date", F.lit(False).alias(_LIVE))
-        out = fresh.unionByName(tombs, allowMissingColumns=True).checkpoint(eager=True)
-        overwrite_partitions(out, self.path, "date")
-        return out.filter(F.col(_LIVE)).drop(_LIVE)
-
-    def table(self) -> DataFrame:
-        df = self.spark.read.parquet(self.path)
-        return df.filter(F.col(_LIVE)).drop(_LIVE).withColumn("date", F.col("date").cast("date"))
-
-
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under its batch id; replaying the batch replaces them."""
     overwrite_partitions(df.withColumn("batch_id", F.lit(int(batch_id))), path, "batch_id")
@@ -110,7 +73,3 @@ def read_log(spark: SparkSession, path: str) -> DataFrame | None:
     if not any(st.getPath().getName().startswith("batch_id=") for st in fs.listStatus(p)):
         return None
     return spark.read.parquet(path)
-
-
-def folder(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts)
