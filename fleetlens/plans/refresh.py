@@ -34,6 +34,9 @@ CSV_OPTIONS = {
     "nullValue": "",
     "quoteAll": "false",
     "escape": '"',
+    # Spark trims text on write by default; names and emails must keep their spaces.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
