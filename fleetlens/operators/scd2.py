@@ -39,15 +39,11 @@ class Type2History:
         self.closed_path = os.path.join(root, "closed")
         self.open_path = os.path.join(root, "open")
 
-    def _exists(self, path: str) -> bool:
-        fs, p = store._fs(self.spark, path)
-        return bool(fs.exists(p))
-
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
     def _closed_latest(self) -> DataFrame | None:
-        if not self._exists(self.closed_path):
+        if not store.has_partitions(self.spark, self.closed_path, "_bucket"):
             return None
         closed = self.spark.read.parquet(self.closed_path)
         w = Window.partitionBy(self.key, "valid_from").orderBy(F.col("recorded").desc())
@@ -65,7 +61,7 @@ class Type2History:
         keys = first_new.select(k)
         parts = [new.select(k, "valid_from", *cols)]
         open_rows = None
-        if self._exists(self.open_path):
+        if store.has_partitions(self.spark, self.open_path, "_bucket"):
             open_rows = self.spark.read.parquet(self.open_path).join(F.broadcast(buckets), "_bucket", "left_semi")
             parts.append(open_rows.join(keys, k, "left_semi").select(k, "valid_from", *cols))
         closed = self._closed_latest()

@@ -177,10 +177,6 @@ class DailyKpiStore:
         self.state_path = os.path.join(root, "state")
         self.kpi_path = os.path.join(root, "daily_kpis")
 
-    def _has_table(self, path: str) -> bool:
-        fs, p = store._fs(self.spark, path)
-        return bool(fs.exists(p))
-
     def _write_dynamic(self, df: DataFrame, path: str, part: str) -> None:
         """Replace only the partitions present in ``df``."""
         key = "spark.sql.sources.partitionOverwriteMode"
@@ -197,7 +193,7 @@ class DailyKpiStore:
         rows = batch.select(*_STATE_COLS).withColumn(
             "bucket", F.pmod(F.xxhash64("reservation_id"), F.lit(self.buckets)).cast("int")
         )
-        has_state = self._has_table(self.state_path)
+        has_state = store.has_partitions(self.spark, self.state_path, "bucket")
         if has_state:
             old = spark.read.parquet(self.state_path)
             touched_buckets = rows.select("bucket").distinct()

@@ -119,3 +119,11 @@ def overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
         df.write.mode("overwrite").partitionBy(part).parquet(path)
     finally:
         spark.conf.set(key, before)
+
+
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether a partitioned table folder holds at least one ``column=`` partition."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    return any(st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(p))

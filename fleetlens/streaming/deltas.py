@@ -107,8 +107,7 @@ def write_deltas(path: str, spec: DeltaSpec,
 
 def view(spark: SparkSession, path: str, spec: DeltaSpec) -> DataFrame | None:
     """Current totals per group: the sum of all stored deltas."""
-    fs, p = store._fs(spark, path)
-    if not fs.exists(p) or not any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(p)):
+    if not store.has_partitions(spark, path, "batch_id"):
         return None
     deltas = spark.read.parquet(path)
     return deltas.groupBy(*spec.groups).agg(*[F.sum(m).alias(m) for m in spec.measures])

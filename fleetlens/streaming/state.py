@@ -24,10 +24,6 @@ _BUCKET = "_bucket"
 _LIVE = "_live"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = store._fs(spark, path)
-    return bool(fs.exists(p))
-
 
 class KeyedLatestStore:
     """Latest version per key, merged batch by batch."""
@@ -37,7 +33,7 @@ class KeyedLatestStore:
         self.spark, self.path, self.key, self.version_col, self.buckets = spark, path, key, version_col, buckets
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        return store.has_partitions(self.spark, self.path, _BUCKET)
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop(_BUCKET)
@@ -67,9 +63,4 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
     """The rows logged so far, or None before the first non-empty batch."""
-    if not _exists(spark, path):
-        return None
-    fs, p = store._fs(spark, path)
-    if not any(st.getPath().getName().startswith("batch_id=") for st in fs.listStatus(p)):
-        return None
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if store.has_partitions(spark, path, "batch_id") else None
