@@ -1,4 +1,4 @@
-"""Predictive jobs judged on held-out data: ranking quality, calibration and forecast error."""
+"""Predictive jobs measured on held-out data: ranking quality, calibration and forecast error."""
 
 from __future__ import annotations
 
@@ -22,10 +22,10 @@ def test_no_show_scores(spark, odd_dir, src):
     b = current_bookings(src.reservations)
     scored = jobs.no_show_risk_scores(spark, odd_dir)
     assert scored.count() == b.filter(F.col("pickup_datetime") >= F.lit(dt.datetime(2026, 3, 1))).count()
-    judged = scored.join(b.select("reservation_id", "status"), "reservation_id").filter(
+    evaluated = scored.join(b.select("reservation_id", "status"), "reservation_id").filter(
         F.col("status").isin("completada", "no_show")).withColumn("label", (F.col("status") == "no_show").cast("double"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="no_show_probability", labelCol="label").evaluate(judged)
-    row = judged.agg(F.avg("no_show_probability").alias("p"), F.avg("label").alias("y"),
+    auc = BinaryClassificationEvaluator(rawPredictionCol="no_show_probability", labelCol="label").evaluate(evaluated)
+    row = evaluated.agg(F.avg("no_show_probability").alias("p"), F.avg("label").alias("y"),
                      F.min("no_show_probability").alias("lo"), F.max("no_show_probability").alias("hi")).first()
     assert auc >= 0.6
     assert abs(row.p - row.y) <= 0.03
@@ -34,10 +34,10 @@ def test_no_show_scores(spark, odd_dir, src):
 
 def test_delay_scores(spark, odd_dir, src):
     f = current_flights(src.flights)
-    judged = jobs.flight_delay_risk(spark, odd_dir).join(f.select("flight_id", "status"), "flight_id").filter(
+    evaluated = jobs.flight_delay_risk(spark, odd_dir).join(f.select("flight_id", "status"), "flight_id").filter(
         F.col("status").isin("on_time", "delayed")).withColumn("label", (F.col("status") == "delayed").cast("double"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="delay_probability", labelCol="label").evaluate(judged)
-    row = judged.agg(F.avg("delay_probability").alias("p"), F.avg("label").alias("y")).first()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="delay_probability", labelCol="label").evaluate(evaluated)
+    row = evaluated.agg(F.avg("delay_probability").alias("p"), F.avg("label").alias("y")).first()
     assert auc >= 0.58
     assert abs(row.p - row.y) <= 0.03
 
