@@ -512,12 +512,16 @@ def evaluate_measures(star: Star, names: list[str] | tuple[str, ...], by=(), whe
     for m in chosen:
         if m.kind == "rank":
             parts.append(_rank_measure(star, m, by, where))
-    result = parts[0]
-    for p in parts[1:]:
-        if by:
-            keys = result.select(*by).unionByName(p.select(*by)).distinct()
-            result = _null_safe_join(_null_safe_join(keys, result, by), p, by)
-        else:
+    if by and len(parts) > 1:
+        keys = parts[0].select(*by)
+        for p in parts[1:]:
+            keys = keys.unionByName(p.select(*by))
+        result = keys.distinct()
+        for p in parts:
+            result = _null_safe_join(result, p, by)
+    else:
+        result = parts[0]
+        for p in parts[1:]:
             result = _join_single(result, p)
     zero_when_empty = {"mtd": "n", "prev_month": "n", "per_calendar_day": "n"}
     cols = []
