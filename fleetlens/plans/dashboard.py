@@ -154,13 +154,14 @@ def no_show_vs_ticket(bookings: DataFrame, agencies: DataFrame) -> DataFrame:
     x = F.when(both, F.col("no_show_pct"))
     y = F.when(both, F.col("avg_ticket"))
     w = Window.partitionBy()
-    corr = F.try_divide(
-        F.covar_pop(x, y).over(w), F.stddev_pop(x).over(w) * F.stddev_pop(y).over(w)
-    )
+    sx, sy = F.stddev_pop(x).over(w), F.stddev_pop(y).over(w)
+    corr = F.try_divide(F.covar_pop(x, y).over(w), sx * sy)
     n = F.count(x).over(w)
+    # A side whose spread is only rounding noise counts as constant.
+    flat = (sx <= F.abs(F.avg(x).over(w)) * 1e-12) | (sy <= F.abs(F.avg(y).over(w)) * 1e-12)
     return points.select(
         "agency_name", "no_show_pct", "avg_ticket",
-        F.when((n >= 2) & (corr.isNotNull()), corr).alias("correlation"),
+        F.when((n >= 2) & corr.isNotNull() & ~flat, corr).alias("correlation"),
     )
 
 

@@ -99,3 +99,16 @@ def test_agency_commission_rounds_each_part(spark):
     v = got["Voyalo"]
     assert (v.reservas, v.revenue_bruto, v.comision, v.revenue_neto, v.no_show_pct) == \
         (3, D("163.85"), D("24.58"), D("139.27"), 33.3)
+
+
+def test_correlation_is_null_when_a_side_is_constant(spark):
+    from fleetlens.plans import dashboard
+    from fleetlens.sources.schemas import AGENCIES as AG
+
+    # Made-up bookings: every channel charges the same ticket, so the ticket side is constant.
+    agencies = spark.createDataFrame([(1, "A", False, 0), (2, "B", True, 1), (3, "C", True, 2)], AG)
+    t = _ts("2026-01-01 10:00")
+    rows = [(i, 1, 1, 1, a, t, t, 1, D("10.10"), D("10.00"), "no_show" if i % 2 else "activa", False, False, t, t,
+             None) for i, a in enumerate([1, 1, 2, 2, 3, 3, 3])]
+    got = dashboard.no_show_vs_ticket(spark.createDataFrame(rows, RESERVATIONS), agencies).collect()
+    assert len(got) == 3 and all(r.correlation is None for r in got)
