@@ -9,8 +9,24 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+import struct
 
 ID_BYTES = 4
+#: Latin letters and the marks behind them, which never share a token. The apostrophe is not among
+#: the marks, as it can begin a token with letters, nor is the one letter that has two in lower case.
+PLAIN_WORD = re.compile(r"""([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?"()%&$*#]*)""")
+
+
+def byte_signs() -> dict[int, int]:
+    """The sign that stands for each byte in a byte-level vocabulary: itself if it can be printed, else one from 256 on."""
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printed]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder:
@@ -26,7 +42,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.end = end_id.to_bytes(ID_BYTES, "little")
         self.remembered = remembered
+        self.model, self.signs = self.tokenizer.model, byte_signs()
         self.known: dict[str, bytes] = {"": b""}
+        self.stems: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text; a null or empty one has the end id alone."""
@@ -39,13 +57,28 @@ class WordEncoder:
 
     def learn(self, new: set[str], words: list[str]) -> None:
         if len(self.known) + len(new) > self.remembered:
-            self.known = {"": b""}
+            self.known, self.stems = {"": b""}, {"": b""}
             new = set(words)
-        import numpy as np
-
-        ordered = list(new)
-        for word, found in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        whole = []
+        for word in new:
+            if plain := PLAIN_WORD.fullmatch(word):
+                self.known[word] = self.letters(plain[1].lower()) + self.marks(plain[2])
+            else:
+                whole.append(word)
+        for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
+            self.known[word] = packed(found.ids)
+
+    def letters(self, stem: str) -> bytes:
+        """Lower-case letters go to the model as they are; all else takes the tokenizer's whole way."""
+        if stem not in self.stems:
+            signs = stem if stem.isascii() else stem.encode().decode("latin-1").translate(self.signs)
+            self.stems[stem] = packed([token.id for token in self.model.tokenize(signs)])
+        return self.stems[stem]
+
+    def marks(self, tail: str) -> bytes:
+        if tail not in self.stems:
+            self.stems[tail] = packed(self.tokenizer.encode(tail, add_special_tokens=False).ids)
+        return self.stems[tail]
 
 
 @functools.lru_cache(maxsize=1)
