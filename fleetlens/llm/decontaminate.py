@@ -12,14 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import stored
+from fleetlens.llm.storage import sent_if_small, stored
 
 SHINGLE_WORDS = 5
 #: Bits of each block of a fingerprint, from the lowest on.
 BLOCK_BITS = (7, 7, 7, 7, 6, 6, 6, 6, 6, 6)
 RADIUS = 2 * len(BLOCK_BITS) - 1
-#: Item shingles up to this number, 16 bytes each, are sent to every executor; more are joined by a shuffle.
-MOST_BROADCAST = 1_000_000
 
 
 def block_masks() -> list[int]:
@@ -76,14 +74,14 @@ def benchmark_leaks(
     items = items.withColumnRenamed("shingles", "item_shingles").withColumn("length", F.size("item_shingles")).where("length > 0")
 
     seeds = stored(items.select("length", F.explode("item_shingles").alias("shingle")).distinct(), "benchmark-shingles")
-    seeds = F.broadcast(seeds) if seeds.count() <= MOST_BROADCAST else seeds
     # Not posexplode: Spark would filter empty arrays first, and hash every text again for that.
     placed = shingle_hashes(docs).select("doc", F.posexplode_outer("shingles").alias("at", "shingle"))
-    hits = stored(placed.join(seeds, "shingle").select("doc", "at", "length").distinct(), "benchmark-hits")
+    hits = stored(placed.join(sent_if_small(seeds), "shingle").select("doc", "at", "length").distinct(), "benchmark-hits")
 
     # Windows that hold a hit, by their first shingle. A document that ends before the item does is one window.
     ranges = hits.groupBy("doc").agg(F.collect_set(F.struct("length", "at")).alias("hits"))
-    near = shingle_hashes(docs.join(ranges.select("doc"), "doc", "left_semi")).join(ranges, "doc")
+    touched = stored(hits.select("doc").distinct(), "touched-documents")
+    near = shingle_hashes(docs.join(sent_if_small(touched), "doc", "left_semi")).join(ranges, "doc")
     starts = """
         array_distinct(flatten(transform(hits, hit -> transform(
             sequence(least(greatest(hit.at - hit.length + 1, 0), greatest(size(shingles) - hit.length, 0)), least(hit.at, greatest(size(shingles) - hit.length, 0))),

@@ -14,6 +14,8 @@ from fleetlens.session import scratch_path
 
 SPLITTER_ROWS = 200_000
 MOST_RANGES = 10_000
+#: Rows of up to 16 bytes that may be sent to every executor; beyond that, joins shuffle.
+MOST_SENT = 1_000_000
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -23,6 +25,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(keys: DataFrame, most: int = MOST_SENT) -> DataFrame:
+    """A stored table of a few short columns, marked for broadcast if it has at most ``most`` rows."""
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder given as a URI or as a plain path, usable inside tasks."""
     return fs.FileSystem.from_uri(uri)
