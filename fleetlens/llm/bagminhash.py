@@ -6,8 +6,10 @@ a register and a weight, and count if their weight is below that of the shingle.
 its earliest time, so two texts agree in it with a probability equal to their weighted Jaccard
 similarity. Points come in order of time, and a text is done once no later one can matter.
 
-Registers are banded into buckets. Members of a bucket are compared with pivots, never all with
-all: those that a verified link has joined need no further comparison.
+Registers are banded into buckets. Members of a bucket are first compared with one pivot, then with
+a few, and what verified links have joined needs no further comparison. In the end the members of
+different groups meet each other. Before texts are read, sketches of four bits for each register
+rule out pairs that are far from similar.
 """
 
 from __future__ import annotations
@@ -16,18 +18,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.shingles import TextHasher, counted, mix, text_chunks
-from fleetlens.llm.storage import stored
+from fleetlens.llm.storage import sent_if_small, stored
 
 BANDS = 20
 BAND_REGISTERS = 5
 #: Natural logarithm of how seldom a register is still empty after the first sweep over a text.
 FIRST_SWEEP = 6.0
-PIVOT_GROWTH = 16
+#: Pivots of a bucket in each round; in the last round everyone left is one.
+PIVOTS = (1, 16, None)
+SKETCH_BITS = 4
 
 
 def weight_levels(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,8 +73,30 @@ def signatures(texts: np.ndarray, shingles: np.ndarray, counts: np.ndarray, n_te
     return earliest
 
 
+def sketches(times: np.ndarray) -> np.ndarray:
+    """The last bits of each register's hash, packed into 64-bit numbers."""
+    each = 64 // SKETCH_BITS
+    bits = mix(times.view(np.uint64)) & np.uint64((1 << SKETCH_BITS) - 1)
+    bits = np.pad(bits, ((0, 0), (0, -bits.shape[1] % each))).reshape(len(bits), -1, each)
+    return (bits << (np.arange(each, dtype=np.uint64) * np.uint64(SKETCH_BITS))).sum(axis=2, dtype=np.uint64)
+
+
+def alike(a: str, b: str, registers: int, threshold: float) -> Column:
+    """Whether two sketches differ in no more registers than similar texts do, five standard deviations allowed."""
+    chance = (1 - threshold) * (1 - 2.0**-SKETCH_BITS)
+    most = registers * chance + 5 * (registers * chance * (1 - chance)) ** 0.5
+    words = -(-registers * SKETCH_BITS // 64)
+    differing = []
+    for i in range(words):
+        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        differing.append(F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111))))
+    return sum(differing[1:], differing[0]) <= most
+
+
 def sign_documents(documents: DataFrame, bands: int, band_registers: int) -> DataFrame:
-    """Rows (key, weight, same, bands): texts with equal shingles and counts have equal ``same``."""
+    """Rows (key, weight, same1, same2, sketch, bands): texts with equal shingles and counts have equal ``same``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, factors = TextHasher(), mix(np.arange(1, band_registers + 1, dtype=np.uint64)) | np.uint64(1)
@@ -86,14 +112,17 @@ def sign_documents(documents: DataFrame, bands: int, band_registers: int) -> Dat
                     np.add.at(sums, texts, mix(mix(shingles + np.uint64(seed)) * counts.astype(np.uint64)))
                     same.append(sums)
                 packed = pa.FixedSizeListArray.from_arrays(pa.array(buckets.view(np.int64).ravel()), bands).cast(pa.list_(pa.int64()))
-                columns = [batch.column("key").slice(start, end - start), pa.array(weight), *(pa.array(s.view(np.int64)) for s in same), packed]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "weight", "same1", "same2", "bands"])
+                sketch = pa.array(list(sketches(times).view(np.int64)), pa.list_(pa.int64()))
+                columns = [batch.column("key").slice(start, end - start), pa.array(weight), *(pa.array(s.view(np.int64)) for s in same), sketch, packed]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "weight", "same1", "same2", "sketch", "bands"])
 
-    return documents.mapInArrow(sign, "key long, weight long, same1 long, same2 long, bands array<long>")
+    return documents.mapInArrow(sign, "key long, weight long, same1 long, same2 long, sketch array<long>, bands array<long>")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those pairs (a, b) whose texts have a weighted Jaccard similarity of at least ``threshold``."""
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "texts-to-compare")
+    texts = texts.join(sent_if_small(needed), "key", "left_semi")
     with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,32 +158,33 @@ def near_documents(documents: DataFrame, threshold: float = 0.8, key: str = "doc
     signed = stored(sign_documents(rows, bands, band_registers), "signatures")
     same = ["same1", "same2"]
     worded = signed.where("weight > 0 and key is not null")
-    classes = worded.groupBy(*same).agg(F.min("key").alias("doc"), F.first("weight").alias("weight"), F.first("bands").alias("bands"))
-    entries = classes.select("doc", "weight", F.posexplode("bands")).select("doc", "weight", F.xxhash64("pos", "col").alias("bucket"))
+    classes = worded.groupBy(*same).agg(F.min("key").alias("doc"), *(F.first(c).alias(c) for c in ("weight", "sketch", "bands")))
+    entries = classes.select("doc", "weight", "sketch", F.posexplode("bands")).select("doc", "weight", "sketch", F.xxhash64("pos", "col").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(entries.join(shared, "bucket"), "bucket-members")
-    texts = stored(rows.join(members.select(F.col("doc").alias("key")).distinct(), "key"), "candidate-texts")
 
-    links, components, pivots = None, None, 1
-    while True:
+    links, components = None, None
+    for pivots in PIVOTS:
         known = members.withColumn("component", F.col("doc"))
         if components is not None:
             known = members.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        # A bucket is done once all that is left in it belongs together.
+        # A bucket is done once all its members belong together.
         divided = known.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("bucket")
         live = stored(known.join(divided, "bucket"), "live-buckets")
-        if live.isEmpty():
-            break
-        slot = F.pmod(F.xxhash64("doc", F.lit(pivots)), F.lit(pivots))
-        chosen = live.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("doc", "component", "weight")).alias("pivot")).select("bucket", "pivot")
-        fits = (F.least("weight", "pivot.weight") >= threshold * F.greatest("weight", "pivot.weight")) & (F.col("component") != F.col("pivot.component"))
-        pairs = live.join(chosen, "bucket").where(fits).select(F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b")).distinct()
-        found = stored(similar_pairs(pairs, texts, threshold), "similar-pairs")
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        # Pivots have met everyone in their bucket.
-        members = live.join(chosen.select("bucket", F.col("pivot.doc").alias("doc")), ["bucket", "doc"], "left_anti").select("doc", "weight", "bucket")
-        pivots *= PIVOT_GROWTH
+        pivot = F.struct("doc", "component", "weight", "sketch").alias("pivot")
+        chosen = live.select("bucket", pivot)
+        if pivots:
+            chosen = chosen.groupBy("bucket", F.pmod(F.xxhash64("pivot.doc"), F.lit(pivots))).agg(F.min("pivot").alias("pivot")).select("bucket", "pivot")
+        fits = (F.least("weight", "pivot.weight") >= threshold * F.greatest("weight", "pivot.weight")) & alike("sketch", "pivot.sketch", bands * band_registers, threshold)
+        order = F.lit(True) if pivots else F.col("doc") < F.col("pivot.doc")
+        pairs = live.join(chosen, (live.bucket == chosen.bucket) & (F.col("component") != F.col("pivot.component")) & order & fits)
+        pairs = stored(pairs.select(F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b")).distinct(), "pairs")
+        if pairs.isEmpty():
+            continue
+        found = stored(similar_pairs(pairs, rows, threshold), "similar-pairs")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = connected_components(links)
 
     grouped = classes.select(*same, "doc")
     if components is not None:
