@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 #: An odd number: powers of it never vanish in 64 bits, and it has an inverse.
 BASE = 0x9E3779B97F4A7C15
 WHITE_SPACE = b" \t\n\r\f\v"

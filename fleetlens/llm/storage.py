@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import scratch_path
 
+#: Rows that reach a Python worker at once while a table is stored: few, as texts can be very long.
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 500
 SPLITTER_ROWS = 200_000
 MOST_RANGES = 10_000
 #: Rows of up to 16 bytes that may be sent to every executor; beyond that, joins shuffle.
@@ -20,9 +23,14 @@ MOST_SENT = 1_000_000
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back, which cuts its lineage."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, label)
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def sent_if_small(keys: DataFrame, most: int = MOST_SENT) -> DataFrame:
