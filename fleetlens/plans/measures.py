@@ -244,12 +244,19 @@ MEASURE_ORDER = (
 )
 
 
+def _plain_measure(name: str) -> Measure:
+    """The named measure, if it is one of plain aggregates: others cannot be built upon."""
+    if MEASURES[name].kind != "plain":
+        raise ValueError(f"{name} compares periods or members, so no other measure can be built on it")
+    return MEASURES[name]
+
+
 def derived_measure(name: str, inputs: list[str], fn: Callable[..., Column], fact: str = "bookings") -> Measure:
     """Register a measure computed from other plain measures of the same fact."""
     bases: dict[str, Base] = {}
     finishes = []
     for i, m in enumerate(inputs):
-        src = MEASURES[m]
+        src = _plain_measure(m)
         renamed = {f"{i}_{k}": b for k, b in src.bases.items()}
         bases.update(renamed)
         finishes.append((src, i))
@@ -412,8 +419,9 @@ def _calendar_measures(star: Star, measures: list[Measure], by: list[str], where
     other_where = {c: v for c, v in where.items() if c not in CALENDAR_COLUMNS and _table_of(c, "bookings")}
     cells = bounded(_calendar_cells(star, by_cal, where))
     wide = _wide(star, "bookings", set(by_other) | set(other_where)).filter(_where_filter(other_where))
+    running = {m.name: next(iter(m.bases.values())) for m in measures if m.kind == "mtd"}
     daily = wide.groupBy(F.to_date("pickup_datetime").alias("_day"), *by_other).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_v")
+        F.count(F.lit(1)).alias("_n"), *[_agg_expr(b, None).alias(f"_day_{name}") for name, b in running.items()]
     )
     day_cells = bounded(
         star.calendar.filter(_where_filter(cal_where)).select(F.col("date").alias("_day"), *by_cal)
@@ -423,15 +431,14 @@ def _calendar_measures(star: Star, measures: list[Measure], by: list[str], where
     parts = []
     for m in measures:
         if m.kind == "mtd":
-            src = "_n" if "n" in m.bases else "_v"
             mtd = (
                 cells.withColumn("_ms", F.trunc("_last", "month"))
                 .join(daily.withColumn("_ms", F.trunc("_day", "month")), "_ms")
                 .filter(F.col("_day") <= F.col("_last"))
                 .groupBy(*keys)
-                .agg(F.sum(src).alias(m.name))
+                .agg(F.sum(f"_day_{m.name}").alias(m.name))
             )
-            parts.append((m, mtd, src == "_n"))
+            parts.append((m, mtd, running[m.name].kind == "count"))
         elif m.kind == "prev_month":
             monthly = daily.groupBy(F.trunc("_day", "month").alias("_ms"), *by_other).agg(F.sum("_n").alias("_pm"))
             prev = cells.withColumn("_ms", F.add_months(F.trunc("_first", "month"), -1)).join(monthly, "_ms")
@@ -472,12 +479,12 @@ def _rank_measure(star: Star, m: Measure, by: list[str], where: dict) -> DataFra
     plain = Measure(m.name, m.fact, m.bases, m.finish)
     per_member = _plain(star, m.fact, [plain], [col, *others], where_wo)
     dim_table = _table_of(col, m.fact)
+    members = getattr(star, dim_table).select(col).distinct()
     if others:
-        # Within each combination of the other keys, members with facts are ranked.
-        values = per_member
-    else:
-        members = getattr(star, dim_table).select(col).distinct()
-        values = _null_safe_join(members, per_member, [col])
+        # Every member is ranked within each combination of the other keys; members are those of a lookup table.
+        listed = members.agg(F.collect_set(col).alias("_members"))
+        members = attach_row(per_member.select(*others).distinct(), listed).select(*others, F.explode("_members").alias(col))
+    values = _null_safe_join(members, per_member, [*others, col])
     values = values.withColumn(m.name, F.coalesce(F.col(m.name), F.lit(0)))
     w = Window.partitionBy(*others).orderBy(F.col(m.name).desc() if m.rank_descending else F.col(m.name).asc())
     ranked = values.withColumn("_rank", F.rank().over(w).cast("int"))
@@ -498,6 +505,9 @@ def evaluate_measures(star: Star, names: list[str] | tuple[str, ...], by=(), whe
     by = list(by)
     where = dict(where or {})
     chosen = [MEASURES[n] for n in names]
+    unknown = sorted(c for c in {*by, *where} if not (_table_of(c, "bookings") or _table_of(c, "flights")))
+    if unknown:
+        raise ValueError(f"no such column: {', '.join(unknown)}")
     facts = {m.fact for m in chosen}
     if len(facts) > 1 and any(c not in CALENDAR_COLUMNS for c in by):
         raise ValueError("measures of both facts can only be grouped by calendar columns")
@@ -527,7 +537,7 @@ def evaluate_measures(star: Star, names: list[str] | tuple[str, ...], by=(), whe
     cols = []
     for m in chosen:
         c = F.col(m.name)
-        if m.kind in zero_when_empty and "n" in m.bases:
+        if m.kind in zero_when_empty and any(b.kind == "count" for b in m.bases.values()):
             c = F.coalesce(c, F.lit(0).cast("long" if m.kind == "mtd" else "double"))
         cols.append(c.alias(m.name))
     return result.select(*by, *cols)
@@ -538,7 +548,7 @@ def evaluate_measures(star: Star, names: list[str] | tuple[str, ...], by=(), whe
 
 def filtered_measure(name: str, base: str, column: str, value) -> Measure:
     """``base`` evaluated with ``column = value``, replacing any grouping or filter on ``column``."""
-    src = MEASURES[base]
+    src = _plain_measure(base)
     if any(b.override and b.override[0] != column for b in src.bases.values()):
         raise ValueError(f"{base} already fixes another column")
     bases = {k: Base(b.kind, b.column, b.when, (column, value)) for k, b in src.bases.items()}
@@ -549,9 +559,10 @@ def filtered_measure(name: str, base: str, column: str, value) -> Measure:
 
 def month_to_date(name: str, base: str) -> Measure:
     """Running total of an additive booking count or revenue from the 1st of the cell's month."""
-    src = MEASURES[base]
-    if set(src.bases) not in ({"n"}, {"v"}) or src.fact != "bookings":
-        raise ValueError("month-to-date needs a booking count (n) or revenue (v) measure")
+    src = _plain_measure(base)
+    additive = len(src.bases) == 1 and all(b.kind in ("count", "sum") and not b.override for b in src.bases.values())
+    if not additive or src.fact != "bookings":
+        raise ValueError("month-to-date needs a measure that is one count or sum of bookings")
     measure = Measure(name, "bookings", src.bases, src.finish, kind="mtd")
     MEASURES[name] = measure
     return measure
@@ -559,7 +570,7 @@ def month_to_date(name: str, base: str) -> Measure:
 
 def rank_members(name: str, base: str, column: str, descending: bool = True) -> Measure:
     """Rank of each member of ``column`` by ``base`` among all members (filters on ``column`` ignored)."""
-    src = MEASURES[base]
+    src = _plain_measure(base)
     measure = Measure(name, src.fact, src.bases, src.finish, kind="rank", rank_column=column,
                       rank_descending=descending)
     MEASURES[name] = measure

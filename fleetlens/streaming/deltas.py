@@ -105,9 +105,10 @@ def write_deltas(path: str, spec: DeltaSpec,
     return handle
 
 
-def view(spark: SparkSession, path: str, spec: DeltaSpec) -> DataFrame | None:
-    """Current totals per group: the sum of all stored deltas."""
+def view(spark: SparkSession, path: str, spec: DeltaSpec) -> DataFrame:
+    """Current totals per group: the sum of all stored deltas; no rows before the first one."""
     if not store.has_partitions(spark, path, "batch_id"):
-        return None
+        columns = {**spec.groups, **dict.fromkeys(spec.measures, "long")}
+        return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in columns.items()))
     deltas = spark.read.parquet(path)
     return deltas.groupBy(*spec.groups).agg(*[F.sum(m).alias(m) for m in spec.measures])

@@ -79,6 +79,8 @@ def stream_reservation_upserts(spark: SparkSession, data_dir: str, root: str,
 
     stream = feed_stream(spark, data_dir, "reservations", max_files_per_trigger)
     run_until_caught_up(stream, handle, os.path.join(root, "_checkpoint"))
+    if not current.exists():
+        return spark.createDataFrame([], SCHEMAS["reservations"])
     return current.table().select(*SCHEMAS["reservations"].fieldNames())
 
 

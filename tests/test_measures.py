@@ -81,6 +81,41 @@ def test_user_defined_measures(star):
     assert sorted(r.brand_volume_rank_test for r in ranks)[0] == 1
 
 
+def test_month_to_date_keeps_the_filter_of_its_measure(star):
+    from fleetlens.plans.measures import month_to_date
+
+    month_to_date("no_shows_mtd_test", "no_shows")
+    got = {(r.year, r.month): r for r in evaluate_measures(star, ["no_shows_mtd_test", "no_shows"], by=("year", "month")).collect()}
+    assert got and sum(r.no_shows for r in got.values() if r.no_shows) > 0
+    for r in got.values():
+        assert r.no_shows_mtd_test == (r.no_shows or 0)
+
+
+def test_unsuitable_measures_and_unknown_columns_raise(star):
+    from fleetlens.plans.measures import derived_measure, filtered_measure, month_to_date
+
+    with pytest.raises(ValueError, match="brand$"):
+        evaluate_measures(star, ["total_reservations"], where={"brand": "x"})
+    for build in (
+        lambda: filtered_measure("x_test", "revenue_mtd", "is_weekend", True),
+        lambda: derived_measure("x_test", ["brand_revenue_rank"], lambda r: r),
+        lambda: month_to_date("x_test", "unique_customers"),
+    ):
+        with pytest.raises(ValueError):
+            build()
+
+
+def test_members_without_bookings_are_ranked_in_every_month(star):
+    from fleetlens.plans.measures import rank_members
+
+    rank_members("idle_first_test", "total_reservations", "brand_name", descending=False)
+    ranks = evaluate_measures(star, ["idle_first_test"], by=("brand_name", "year", "month")).collect()
+    booked = {r[0] for r in star.bookings.join(star.brands, "brand_id").select("brand_name").distinct().collect()}
+    idle = {r.brand_name for r in star.brands.collect()} - booked
+    assert idle
+    assert {r.idle_first_test for r in ranks if r.brand_name in idle} == {1}
+
+
 def test_known_answers_on_hand_built_bookings(spark):
     from test_rounding_and_calendar import _fixture
 

@@ -65,3 +65,13 @@ def test_restated_daily_kpis_equal_daily_report(spark, odd_dir, tmp_path):
     restated = refresh.restate_daily_kpis(spark, odd_dir, str(tmp_path), later_months=4).collect()
     direct = jobs.daily_kpis(spark, odd_dir).collect()
     assert_same_rows(restated, direct)
+
+
+def test_streams_without_usable_rows_return_no_rows(spark, odd_dir, tmp_path):
+    """Every booking is sent years after its pickup day, and every flight report years after the arrival."""
+    folder = str(tmp_path / "late")
+    for name, sent in (("reservations", "updated_at"), ("flights", "reported_at")):
+        rows = read_table(spark, odd_dir, name).limit(50)
+        rows.withColumn(sent, F.expr(f"{sent} + INTERVAL 5 YEARS")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for stream in (feeds.stream_daily_revenue, feeds.stream_hourly_arrivals):
+        assert stream(spark, folder, str(tmp_path / stream.__name__)).count() == 0
