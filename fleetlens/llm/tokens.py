@@ -35,7 +35,7 @@ class WordEncoder:
     At most ``remembered`` words are kept; the table starts anew beyond that.
     """
 
-    def __init__(self, path: str, end_id: int, remembered: int = 1_000_000) -> None:
+    def __init__(self, path: str, end_id: int, remembered: int = 100_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
