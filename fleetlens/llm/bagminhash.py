@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.shingles import TextHasher, counted, mix, text_chunks
-from fleetlens.llm.storage import sent_if_small, stored
+from fleetlens.llm.storage import frees_memory, sent_if_small, stored
 
 BANDS = 20
 BAND_REGISTERS = 5
@@ -98,6 +98,7 @@ def alike(a: str, b: str, registers: int, threshold: float) -> Column:
 def sign_documents(documents: DataFrame, bands: int, band_registers: int) -> DataFrame:
     """Rows (key, weight, same1, same2, sketch, bands): texts with equal shingles and counts have equal ``same``."""
 
+    @frees_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, factors = TextHasher(), mix(np.arange(1, band_registers + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
@@ -125,6 +126,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
     texts = texts.join(sent_if_small(needed), "key", "left_semi")
     with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
+    @frees_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = TextHasher()
         for batch in batches:

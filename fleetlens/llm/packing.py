@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import stored
+from fleetlens.llm.storage import frees_memory, stored
 from fleetlens.llm.tokens import ID_BYTES, word_encoder
 
 PIECE = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
@@ -57,6 +57,7 @@ def plan_packs(histogram: dict[int, int], capacity: int) -> list[tuple[int, tupl
 def token_pieces(documents: DataFrame, key: str, text: str, tokenizer: str, end_id: int, capacity: int, keep_ids: bool) -> DataFrame:
     """Documents as token ids, cut after every ``capacity`` ids; one row for each piece."""
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, step = word_encoder(tokenizer, end_id), capacity * ID_BYTES
         for batch in batches:

@@ -17,6 +17,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.storage import frees_memory
+
 STATISTICS = (
     "log_bytes", "upper", "lower", "digit", "space", "line_end", "stop", "symbol", "beyond_ascii", "log_word_bytes", "distinct_words", "word_repeats", "line_repeats",
 )
@@ -49,6 +51,7 @@ def text_statistics(text: str | None, kinds: np.ndarray) -> list[float]:
 def document_statistics(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (key, stats) with the statistics of each whole text."""
 
+    @frees_memory
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = byte_kind_table()
         for batch in batches:
@@ -103,6 +106,7 @@ def fit_quality(labelled: DataFrame, features: int = 256, width: float = 4.0, ri
     model = QualityModel(mean, spread, directions, phases, np.zeros(0), np.array([0.0]), np.array([0.5]))
     size = features + len(STATISTICS) + 1
 
+    @frees_memory
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size + 1))
         for batch in batches:
@@ -145,6 +149,7 @@ def quality_of(text: Column, model: QualityModel) -> Column:
 def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """Rows (key, score) with scores from 0 to 1, higher for better texts."""
 
+    @frees_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.loser_tree import common_prefix, merge_runs
 from fleetlens.llm.shingles import BASE, mix, text_chunks
-from fleetlens.llm.storage import open_folder, stored
+from fleetlens.llm.storage import frees_memory, open_folder, stored
 from fleetlens.session import scratch_path
 
 HASH_BYTES = 8
@@ -81,6 +81,7 @@ class GramPicker:
 def write_chunks(rows: DataFrame, folder: str, chunk_bytes: int) -> DataFrame:
     """Texts of ``rows`` (key, text) as Arrow files; one row (chunk, file) for each, numbered from 0."""
 
+    @frees_memory
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = open_folder(folder)
         files.create_dir(path, recursive=True)
@@ -122,6 +123,7 @@ def picked_grams(table: pa.Table, picker: GramPicker) -> Iterator[tuple[int, int
 def repeated_grams(chunks: DataFrame, folder: str, span: int, parts: int) -> DataFrame:
     """Rows (chunk, grams): hashes of chosen grams in a chunk that occur twice in the corpus."""
 
+    @frees_memory
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         picker = GramPicker(span)
         for row in (r for batch in batches for r in batch.to_pylist()):
@@ -134,6 +136,7 @@ def repeated_grams(chunks: DataFrame, folder: str, span: int, parts: int) -> Dat
                     {"part": pa.array([p], pa.int32()), "chunk": pa.array([row["chunk"]], pa.int32()), "once": [grams[own & (counts == 1)].tobytes()], "often": [grams[own & (counts > 1)].tobytes()]}
                 )
 
+    @frees_memory
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for batch in batches for r in batch.to_pylist()]
         grams = [np.frombuffer(r["once"] + r["often"], dtype=np.uint64) for r in rows]
@@ -183,6 +186,7 @@ def sorted_runs(chunks: DataFrame, grams: DataFrame, folder: str, span: int, par
     repeat it, which ``covered`` says as places and lengths in the chunk.
     """
 
+    @frees_memory
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         picker, names, known = GramPicker(span), {}, defaultdict(list)
         for row in (r for batch in batches for r in batch.to_pylist()):
@@ -246,6 +250,7 @@ def repeated_windows(shared: np.ndarray, sizes: np.ndarray, lefts: list[bytes],
 def merged_repeats(runs: DataFrame, span: int, parts: int) -> DataFrame:
     """Rows (chunk, covered): places and lengths of repeated bytes in a chunk."""
 
+    @frees_memory
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         choices, gram = GramPicker(span).choices, GramPicker(span).gram
         rows = [r for batch in batches for r in batch.to_pylist()]
@@ -293,6 +298,7 @@ def without_repeats(documents: DataFrame, span: int = 100, key: str = "doc_id",
     grams = stored(repeated_grams(chunks, folder, span, parts), "repeated-grams")
     repeats = stored(merged_repeats(sorted_runs(chunks, grams, folder, span, parts, count), span, parts), "repeats")
 
+    @frees_memory
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, covered = {}, defaultdict(list)
         for row in (r for batch in batches for r in batch.to_pylist()):

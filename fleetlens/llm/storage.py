@@ -6,12 +6,16 @@ tasks it was running: what earlier stages wrote is read again, not computed agai
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.session import scratch_path
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 #: Rows that reach a Python worker at once while a table is stored: few, as texts can be very long.
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = 500
@@ -33,6 +37,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def frees_memory(function: BatchFunction) -> BatchFunction:
+    """Give memory that Arrow keeps for later back after each task, as Python workers outlive their tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def sent_if_small(keys: DataFrame, most: int = MOST_SENT) -> DataFrame:
     """A stored table of a few short columns, marked for broadcast if it has at most ``most`` rows."""
     return F.broadcast(keys) if keys.count() <= most else keys
