@@ -8,8 +8,10 @@ similarity. Points come in order of time, and a text is done once no later one c
 
 Registers are banded into buckets. Members of a bucket are first compared with one pivot, then with
 a few, and what verified links have joined needs no further comparison. In the end the members of
-different groups meet each other. Before texts are read, sketches of four bits for each register
-rule out pairs that are far from similar.
+different groups meet each other, once for all buckets they share. Before texts are read, sketches
+of four bits for each register rule out pairs that are far from similar, and so do the shingles that
+a text has to itself: no partner can share them. Texts with few of those lie in the middle of their
+group and serve as pivots.
 """
 
 from __future__ import annotations
@@ -120,6 +122,21 @@ def sign_documents(documents: DataFrame, bands: int, band_registers: int) -> Dat
     return documents.mapInArrow(sign, "key long, weight long, same1 long, same2 long, sketch array<long>, bands array<long>")
 
 
+def own_weights(texts: DataFrame) -> DataFrame:
+    """Rows (doc, own) for rows (key, text): the weight of the shingles that no other text has, where there are any."""
+
+    @frees_memory
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = TextHasher()
+        for batch in batches:
+            for start, _, data, offsets in text_chunks(batch.column("text")):
+                rows, shingles, counts = counted(*hasher.shingles(data, offsets))
+                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), batch.column("key").take(pa.array(rows + start)), pa.array(counts)], names=["shingle", "doc", "n"])
+
+    held = texts.mapInArrow(count, "shingle long, doc long, n long").groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc").alias("doc"), F.min("n").alias("n"))
+    return held.where("texts = 1").groupBy("doc").agg(F.sum("n").alias("own"))
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those pairs (a, b) whose texts have a weighted Jaccard similarity of at least ``threshold``."""
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "texts-to-compare")
@@ -161,9 +178,13 @@ def near_documents(documents: DataFrame, threshold: float = 0.8, key: str = "doc
     same = ["same1", "same2"]
     worded = signed.where("weight > 0 and key is not null")
     classes = worded.groupBy(*same).agg(F.min("key").alias("doc"), *(F.first(c).alias(c) for c in ("weight", "sketch", "bands")))
-    entries = classes.select("doc", "weight", "sketch", F.posexplode("bands")).select("doc", "weight", "sketch", F.xxhash64("pos", "col").alias("bucket"))
+    buckets = classes.withColumn("buckets", F.transform("bands", lambda band, i: F.xxhash64(i, band)))
+    entries = buckets.select("doc", "weight", "sketch", "buckets", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(entries.join(shared, "bucket"), "bucket-members")
+    gathered = stored(members.select(F.col("doc").alias("key")).distinct(), "gathered-documents")
+    own = stored(own_weights(rows.join(sent_if_small(gathered), "key", "left_semi")), "own-weights")
+    members = members.join(own, "doc", "left").withColumn("own", F.coalesce("own", F.lit(0)))
 
     links, components = None, None
     for pivots in PIVOTS:
@@ -173,13 +194,15 @@ def near_documents(documents: DataFrame, threshold: float = 0.8, key: str = "doc
         # A bucket is done once all its members belong together.
         divided = known.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("bucket")
         live = stored(known.join(divided, "bucket"), "live-buckets")
-        pivot = F.struct("doc", "component", "weight", "sketch").alias("pivot")
+        pivot = F.struct("own", "doc", "component", "weight", "sketch", "buckets").alias("pivot")
         chosen = live.select("bucket", pivot)
         if pivots:
             chosen = chosen.groupBy("bucket", F.pmod(F.xxhash64("pivot.doc"), F.lit(pivots))).agg(F.min("pivot").alias("pivot")).select("bucket", "pivot")
-        fits = (F.least("weight", "pivot.weight") >= threshold * F.greatest("weight", "pivot.weight")) & alike("sketch", "pivot.sketch", bands * band_registers, threshold)
-        order = F.lit(True) if pivots else F.col("doc") < F.col("pivot.doc")
-        pairs = live.join(chosen, (live.bucket == chosen.bucket) & (F.col("component") != F.col("pivot.component")) & order & fits)
+        total, most_shared = F.col("weight") + F.col("pivot.weight"), F.least(F.col("weight") - F.col("own"), F.col("pivot.weight") - F.col("pivot.own"))
+        fits = (most_shared >= threshold * (total - most_shared)) & alike("sketch", "pivot.sketch", bands * band_registers, threshold)
+        first_shared = F.array_min(F.array_intersect("buckets", "pivot.buckets")) == F.col("bucket")
+        order = F.lit(True) if pivots else (F.col("doc") < F.col("pivot.doc")) & first_shared
+        pairs = live.join(chosen.withColumnRenamed("bucket", "met_in"), (F.col("bucket") == F.col("met_in")) & (F.col("component") != F.col("pivot.component")) & fits & order)
         pairs = stored(pairs.select(F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b")).distinct(), "pairs")
         if pairs.isEmpty():
             continue
