@@ -3,8 +3,8 @@
 Distinct customers use HyperLogLog++ (``approx_count_distinct``), whose
 per-group state is a fixed few kilobytes; percentiles use Spark's
 Greenwald-Khanna summaries (``percentile_approx``), whose rank error is at most
-1/accuracy of the group; frequent customers use mergeable Misra-Gries summaries
-(:mod:`fleetlens.operators.sketches`). All three merge partial states map-side,
+1/accuracy of the group; frequent customers use frequent-item sketches
+(``approx_top_k``), whose error shrinks with the number of items they track. All three merge partial states map-side,
 so a hot key never gathers its rows in one task.
 """
 
@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import month_label
 from fleetlens.operators.joins import broadcast_if_small
-from fleetlens.operators.sketches import frequent_items
 
 # Relative standard deviation of the distinct-count sketch (5% tolerance is 5 standard deviations).
 DISTINCT_RSD = 0.01
 # Rank accuracy of the percentile summaries: rank error at most n / PERCENTILE_ACCURACY.
 PERCENTILE_ACCURACY = 10_000
 PERCENTILES = (0.5, 0.9, 0.99)
-# Share of bookings that makes a customer frequent, and the sketch size (error <= N / (counters + 1)).
+# Share of bookings that makes a customer frequent, and how many the sketch tracks.
 TOP_SHARE = 0.01
-TOP_COUNTERS = 2000
+TOP_TRACKED = 10_000
 
 
 def approx_unique_customers_by_month(bookings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -48,6 +47,10 @@ def approx_ticket_percentiles_by_brand(bookings: DataFrame, brands: DataFrame,
     )
 
 
-def approx_top_customers(bookings: DataFrame, share: float = TOP_SHARE, counters: int = TOP_COUNTERS) -> DataFrame:
-    top = frequent_items(bookings.select("customer_id"), "customer_id", share, counters)
-    return top.select("customer_id", F.col("estimate").cast("double").alias("approx_bookings"))
+def approx_top_customers(bookings: DataFrame, share: float = TOP_SHARE, tracked: int = TOP_TRACKED) -> DataFrame:
+    """Customers with at least ``share`` of all bookings; no more than ``1 / share`` can have that many."""
+    sketch = F.expr(f"approx_top_k(customer_id, {int(1 / share) + 1}, {tracked}) FILTER (WHERE customer_id IS NOT NULL)")
+    top = bookings.agg(F.count(F.lit(1)).alias("total"), sketch.alias("top")).select("total", F.inline("top"))
+    return top.filter(F.col("count") >= F.col("total") * share).select(
+        F.col("item").alias("customer_id"), F.col("count").cast("double").alias("approx_bookings")
+    )

@@ -418,10 +418,22 @@ def _calendar_measures(star: Star, measures: list[Measure], by: list[str], where
     cal_where = {c: v for c, v in where.items() if c in CALENDAR_COLUMNS}
     other_where = {c: v for c, v in where.items() if c not in CALENDAR_COLUMNS and _table_of(c, "bookings")}
     cells = bounded(_calendar_cells(star, by_cal, where))
-    wide = _wide(star, "bookings", set(by_other) | set(other_where)).filter(_where_filter(other_where))
     running = {m.name: next(iter(m.bases.values())) for m in measures if m.kind == "mtd"}
+    # A measure's own filter replaces the caller's on that column, so such columns are tested per measure.
+    replaced = {b.override[0] for b in running.values() if b.override}
+    if replaced & set(by):
+        raise ValueError(f"a month-to-date measure already fixes {', '.join(sorted(replaced & set(by)))}")
+    wide = _wide(star, "bookings", set(by_other) | set(other_where) | replaced).filter(_where_filter(other_where, replaced))
+    tested = {c: v for c, v in other_where.items() if c in replaced}
+
+    def counts(base: Base) -> Column:
+        if not base.override:
+            return _where_filter(tested)
+        column, value = base.override
+        return _where_filter({**tested, column: value})
+
     daily = wide.groupBy(F.to_date("pickup_datetime").alias("_day"), *by_other).agg(
-        F.count(F.lit(1)).alias("_n"), *[_agg_expr(b, None).alias(f"_day_{name}") for name, b in running.items()]
+        F.count_if(_where_filter(tested)).alias("_n"), *[_agg_expr(b, counts(b)).alias(f"_day_{name}") for name, b in running.items()]
     )
     day_cells = bounded(
         star.calendar.filter(_where_filter(cal_where)).select(F.col("date").alias("_day"), *by_cal)
@@ -558,9 +570,9 @@ def filtered_measure(name: str, base: str, column: str, value) -> Measure:
 
 
 def month_to_date(name: str, base: str) -> Measure:
-    """Running total of an additive booking count or revenue from the 1st of the cell's month."""
+    """Running total of an additive booking count or revenue from the 1st of the cell's month, under the measure's own filter."""
     src = _plain_measure(base)
-    additive = len(src.bases) == 1 and all(b.kind in ("count", "sum") and not b.override for b in src.bases.values())
+    additive = len(src.bases) == 1 and all(b.kind in ("count", "sum") for b in src.bases.values())
     if not additive or src.fact != "bookings":
         raise ValueError("month-to-date needs a measure that is one count or sum of bookings")
     measure = Measure(name, "bookings", src.bases, src.finish, kind="mtd")

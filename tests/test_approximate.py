@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import jobs
 from fleetlens.operators.latest import current_bookings
-from fleetlens.operators.sketches import frequent_items
+from fleetlens.plans.approximate import approx_top_customers
 from fleetlens.sources.tables import Sources
 
 
@@ -56,11 +56,11 @@ def test_top_customers_bounds(spark, odd_dir, bookings):
         assert abs(est - exact[cid]) <= 0.001 * total
 
 
-def test_sketch_with_tiny_counters_keeps_its_error_bound(spark):
-    # Made-up skewed items: item 0 is hot, the rest are spread thin.
-    df = spark.range(20000).select(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 997).alias("x"))
-    exact = {r.x: r.n for r in df.groupBy("x").agg(F.count(F.lit(1)).alias("n")).collect()}
-    got = {r.x: r.estimate for r in frequent_items(df.repartition(7), "x", 0.05, counters=50).collect()}
-    assert 0 in got
-    for x, est in got.items():
-        assert exact[x] - 20000 / 51 <= est <= exact[x]
+def test_top_customers_among_more_than_are_tracked(spark):
+    # Made-up skewed customers: customer 0 is hot, the rest are spread thin.
+    df = spark.range(20000).select(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 997).alias("customer_id"))
+    exact = {r.customer_id: r.n for r in df.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    got = {r.customer_id: r.approx_bookings for r in approx_top_customers(df.repartition(7), 0.05, tracked=500).collect()}
+    assert set(got) == {0}
+    assert abs(got[0] - exact[0]) <= 20000 / 51
+    assert approx_top_customers(df.limit(0)).count() == 0

@@ -29,6 +29,8 @@ READ_ONLY = [
 BOUNDED_SINGLE_PARTITION = {
     "kpi_cards", "brand_mix", "loss_impact", "no_show_vs_ticket", "international_share", "brand_revenue_rank",
     "agency_no_show_rank", "kpi_target_scorecard", "data_quality_report", "load_summary",
+    # One sketch of fixed size per partition.
+    "approx_top_customers",
     # Prefix sums over one total per range partition.
     "customer_rfm_scores",
 }
