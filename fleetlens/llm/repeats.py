@@ -6,11 +6,14 @@ short gram in it whose hash is smallest. Equal windows choose at the same place,
 sort the suffixes that start at chosen grams, and of these only the ones whose gram occurs twice.
 
 1. Texts are written to the shared folder in chunks, once, in a form that tasks can read.
-2. Chunks exchange the hashes of their chosen grams and learn which ones occur twice.
-3. Each chunk sorts its suffixes at those grams into runs, front-coded and cut by gram hash.
-4. Loser trees merge the runs of each range. The prefixes they leave tell how far suffixes agree
+2. Chunks exchange the hashes of their chosen grams and learn which ones occur twice, and which
+   are common.
+3. Each chunk sorts its suffixes at those grams into runs, front-coded and dealt out by gram hash.
+4. Loser trees merge the runs of each part. The prefixes they leave tell how far suffixes agree
    to the right of the gram, and the bytes kept to its left tell the rest.
-5. Chunks take the repeated passages out of their texts.
+5. A common gram would fill one part with the texts around it. Its windows are dealt out one by
+   one instead, by their own digests, and equal ones meet there.
+6. Chunks take the repeated passages out of their texts.
 """
 
 from __future__ import annotations
@@ -33,8 +36,13 @@ from fleetlens.session import scratch_path
 HASH_BYTES = 8
 #: Suffixes decided at once after the merge.
 GROUP_ROWS = 50_000
+#: Occurrences from which on a gram is common. Up to then, its suffixes are merged in one task.
+COMMON = 1_000
+#: Suffixes at common grams whose windows are dealt out at once.
+DEALT_ROWS = 10_000
+DIGEST_BYTES = 16
 CHUNK = pa.schema([("key", pa.int64()), ("text", pa.large_string())])
-RUN = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), *((n, pa.binary()) for n in ("shared", "lengths", "tails", "left_lengths", "lefts", "keys", "places", "covered"))])
+RUN = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), *((n, pa.binary()) for n in ("shared", "lengths", "tails", "left_lengths", "lefts", "windows", "keys", "places", "covered"))])
 RUN_COLUMNS = "part int, chunk int, " + ", ".join(f"{f.name} binary" for f in RUN if f.type == pa.binary())
 
 
@@ -121,7 +129,7 @@ def picked_grams(table: pa.Table, picker: GramPicker) -> Iterator[tuple[int, int
 
 
 def repeated_grams(chunks: DataFrame, folder: str, span: int, parts: int) -> DataFrame:
-    """Rows (chunk, grams): hashes of chosen grams in a chunk that occur twice in the corpus."""
+    """Rows (chunk, grams, common): hashes of chosen grams in a chunk that occur twice in the corpus, and of the common ones."""
 
     @frees_memory
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +141,7 @@ def repeated_grams(chunks: DataFrame, folder: str, span: int, parts: int) -> Dat
             for p in range(parts):
                 own = part == p
                 yield pa.RecordBatch.from_pydict(
-                    {"part": pa.array([p], pa.int32()), "chunk": pa.array([row["chunk"]], pa.int32()), "once": [grams[own & (counts == 1)].tobytes()], "often": [grams[own & (counts > 1)].tobytes()]}
+                    {"part": pa.array([p], pa.int32()), "chunk": pa.array([row["chunk"]], pa.int32()), "once": [grams[own & (counts == 1)].tobytes()], "often": [grams[own & (counts > 1)].tobytes()], "times": [counts[own & (counts > 1)].tobytes()]}
                 )
 
     @frees_memory
@@ -141,13 +149,15 @@ def repeated_grams(chunks: DataFrame, folder: str, span: int, parts: int) -> Dat
         rows = [r for batch in batches for r in batch.to_pylist()]
         grams = [np.frombuffer(r["once"] + r["often"], dtype=np.uint64) for r in rows]
         if rows:
-            found, counts = np.unique(np.concatenate(grams), return_counts=True)
-            twice = np.union1d(found[counts > 1], np.concatenate([np.frombuffer(r["often"], dtype=np.uint64) for r in rows]))
+            times = [np.append(np.ones(len(r["once"]) // HASH_BYTES, np.int64), np.frombuffer(r["times"], dtype=np.int64)) for r in rows]
+            found, which = np.unique(np.concatenate(grams), return_inverse=True)
+            total = np.bincount(which, np.concatenate(times), len(found))
+            twice, common = found[total > 1], found[total >= COMMON]
             for row, own in zip(rows, grams, strict=True):
-                yield pa.RecordBatch.from_pydict({"chunk": pa.array([row["chunk"]], pa.int32()), "grams": [own[np.isin(own, twice)].tobytes()]})
+                yield pa.RecordBatch.from_pydict({"chunk": pa.array([row["chunk"]], pa.int32()), "grams": [own[np.isin(own, twice)].tobytes()], "common": [own[np.isin(own, common)].tobytes()]})
 
-    sent = chunks.repartitionById(parts, "chunk").mapInArrow(hashes, "part int, chunk int, once binary, often binary")
-    return sent.repartitionById(parts, "part").mapInArrow(match, "chunk int, grams binary")
+    sent = chunks.repartitionById(parts, "chunk").mapInArrow(hashes, "part int, chunk int, once binary, often binary, times binary")
+    return sent.repartitionById(parts, "part").mapInArrow(match, "chunk int, grams binary, common binary")
 
 
 def front_coded(items: list[tuple[bytes, bytes, int, int]]) -> dict[str, bytes]:
@@ -179,29 +189,66 @@ def run_of(row: dict) -> Iterator[tuple[int, bytes, tuple[bytes, int, int, int]]
         at, left_at = at + length, left_at + left
 
 
+def later_windows(digests: bytes, keys: np.ndarray, chunks: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each window equals one with a smaller (key, chunk, place)."""
+    a, b = np.frombuffer(digests, dtype=np.uint64).reshape(-1, 2).T
+    order = np.lexsort((places, chunks, keys, b, a))
+    later = np.zeros(len(order), dtype=bool)
+    later[order[1:]] = (a[order[1:]] == a[order[:-1]]) & (b[order[1:]] == b[order[:-1]])
+    return later
+
+
+def covered_by(places: np.ndarray, span: int) -> np.ndarray:
+    """Places and lengths of the passages that windows at ``places`` make up."""
+    places = np.sort(places)
+    first = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+    return np.column_stack([places[first], np.diff(first, append=len(places)) + span - 1])
+
+
+def dealt_windows(items: list[tuple[bytes, bytes, int, int]], chunk: int, span: int, parts: int) -> Iterator[dict]:
+    """Rows like those of runs, with the windows of suffixes instead: of equal ones the first, and the others as covered."""
+    texts = [left + suffix[HASH_BYTES:] for suffix, left, *_ in items]
+    counts = np.array([len(t) - span + 1 for t in texts])
+    digests = b"".join(hashlib.blake2b(t[i : i + span], digest_size=DIGEST_BYTES).digest() for t in texts for i in range(len(t) - span + 1))
+    keys = np.repeat(np.array([i[2] for i in items], dtype=np.int64), counts)
+    starts = np.array([i[3] - len(i[1]) for i in items], dtype=np.int64) - np.cumsum(counts) + counts
+    places = np.repeat(starts, counts) + np.arange(len(keys))
+    later = later_windows(digests, keys, np.zeros(len(keys), np.int32), places)
+    yield {"part": chunk % parts, "chunk": chunk, **front_coded([]), "covered": covered_by(places[later], span).tobytes()}
+    windows = np.frombuffer(digests, dtype=np.uint64).reshape(-1, 2)
+    part = ((windows[:, 0] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    sent = np.flatnonzero(~later)
+    sent = sent[np.argsort(part[sent], kind="stable")]
+    for own in np.split(sent, np.flatnonzero(np.diff(part[sent])) + 1):
+        yield {"part": int(part[own[0]]), "chunk": chunk, "windows": windows[own].tobytes(), "keys": keys[own].tobytes(), "places": places[own].tobytes(), "covered": b""}
+
+
 def sorted_runs(chunks: DataFrame, grams: DataFrame, folder: str, span: int, parts: int, count: int) -> DataFrame:
-    """Runs of the suffixes at repeated grams, one for each chunk and part of the hash range.
+    """Runs of the suffixes at repeated grams, one for each chunk and part of the hashes.
 
     Of suffixes that agree in all their windows only the first of a chunk travels. The others
-    repeat it, which ``covered`` says as places and lengths in the chunk.
+    repeat it, which ``covered`` says as places and lengths in the chunk. For common grams there
+    are rows with windows instead of suffixes, in the part of each window's digest.
     """
 
     @frees_memory
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        picker, names, known = GramPicker(span), {}, defaultdict(list)
+        picker, names, known, often = GramPicker(span), {}, defaultdict(list), defaultdict(list)
         for row in (r for batch in batches for r in batch.to_pylist()):
             if row["file"]:
                 names[row["chunk"]] = row["file"]
             else:
                 known[row["chunk"]].append(np.frombuffer(row["grams"], dtype=np.uint64))
+                often[row["chunk"]].append(np.frombuffer(row["common"], dtype=np.uint64))
         for chunk, name in names.items():
-            table, twice = read_chunk(folder, name), np.concatenate([np.zeros(0, np.uint64), *known[chunk]])
+            table, (twice, common) = read_chunk(folder, name), (np.concatenate([np.zeros(0, np.uint64), *x[chunk]]) for x in (known, often))
             by_part: dict[int, list] = defaultdict(list)
             for start, _, data, offsets, base, (at, first, last, hashes) in picked_grams(table, picker):
                 own = np.isin(hashes, twice)
                 at, first, last, hashes = at[own], first[own], last[own], hashes[own]
                 documents = table["key"].take(pa.array(start + np.searchsorted(offsets, at, side="right") - 1)).fill_null(np.iinfo(np.int64).min).to_pylist()
-                body, part = data.tobytes(), (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                body, part = data.tobytes(), (hashes % np.uint64(parts)).astype(np.int64)  # the low bits: chosen hashes are small
+                part[np.isin(hashes, common)] = parts  # no part of its own: dealt out below
                 marks = hashes.astype(">u8").tobytes()
                 for i, (q, s, e, key, p) in enumerate(zip(at.tolist(), first.tolist(), last.tolist(), documents, part.tolist(), strict=True)):
                     by_part[p].append((marks[8 * i : 8 * i + 8] + body[q : e + span], body[s:q], key, base + q))
@@ -213,10 +260,14 @@ def sorted_runs(chunks: DataFrame, grams: DataFrame, folder: str, span: int, par
                         covered += [item[3] - len(item[1]), len(item[1]) + len(item[0]) - HASH_BYTES]
                     else:
                         sent.append(item)
-                yield pa.RecordBatch.from_pylist([{"part": p, "chunk": chunk, **front_coded(sent), "covered": np.array(covered, dtype=np.int64).tobytes()}], schema=RUN)
+                # What copies at common grams cover goes by chunk, in a row without suffixes.
+                run = {"part": chunk % parts if p == parts else p, "chunk": chunk, **front_coded([] if p == parts else sent), "covered": np.array(covered, dtype=np.int64).tobytes()}
+                yield pa.RecordBatch.from_pylist([run], schema=RUN)
+                for start in range(0, len(sent) if p == parts else 0, DEALT_ROWS):
+                    yield from (pa.RecordBatch.from_pylist([row], schema=RUN) for row in dealt_windows(sent[start : start + DEALT_ROWS], chunk, span, parts))
 
     nothing = F.lit(None)
-    both = chunks.select("chunk", "file", nothing.cast("binary").alias("grams")).union(grams.select("chunk", nothing.cast("string"), "grams"))
+    both = chunks.select("chunk", "file", *(nothing.cast("binary").alias(c) for c in ("grams", "common"))).union(grams.select("chunk", nothing.cast("string"), "grams", "common"))
     return both.repartitionById(count, "chunk").mapInArrow(sort, RUN_COLUMNS)
 
 
@@ -267,8 +318,16 @@ def merged_repeats(runs: DataFrame, span: int, parts: int) -> DataFrame:
             for c in np.unique(chunk[suffix]):
                 found[int(c)].append(covered[chunk[suffix] == c])
 
+        dealt = [row for row in rows if row["windows"]]
+        if dealt:
+            keys, places = (np.concatenate([np.frombuffer(row[c], dtype=np.int64) for row in dealt]) for c in ("keys", "places"))
+            chunk = np.repeat([row["chunk"] for row in dealt], [len(row["keys"]) // 8 for row in dealt])
+            later = later_windows(b"".join(row["windows"] for row in dealt), keys, chunk, places)
+            for c in np.unique(chunk[later]):
+                found[int(c)].append(covered_by(places[later & (chunk == c)], span))
+
         group: list = []
-        for item in merge_runs([run_of(row) for row in rows]):
+        for item in merge_runs([run_of(row) for row in rows if not row["windows"]]):
             if len(group) >= GROUP_ROWS and item[0] < HASH_BYTES + gram:
                 decide(group)
                 group = []

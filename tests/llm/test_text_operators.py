@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from fleetlens.llm import repeats
 from fleetlens.llm.bagminhash import near_documents
 from fleetlens.llm.decontaminate import benchmark_leaks
 from fleetlens.llm.loser_tree import common_prefix, merge_runs
@@ -84,6 +85,34 @@ def test_without_repeats(documents, texts, none):
     assert without_repeats(none).count() == 0
 
 
+def test_a_common_line_is_spread_over_tasks(spark, tmp_path):
+    rng = random.Random(5)
+    line = "Permission is granted to use and copy this text for any purpose, as is."
+    around = ["".join(rng.choices("abcdefgh ", k=200)) for _ in range(3_000)]
+    # Made-up documents: every other one has 30 more bytes in common behind the line.
+    texts = [f"{a[:100]}{line}{'and with no warranty of a kind' * (i % 2)}{a[100:]}" for i, a in enumerate(around)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string").repartition(4)
+    folder, parts = str(tmp_path / "chunks"), 20
+    chunks = repeats.write_chunks(docs, folder, 200_000)
+    runs = repeats.sorted_runs(chunks, repeats.repeated_grams(chunks, folder, 100, parts), folder, 100, parts, 4)
+    received = Counter()
+    for row in runs.collect():
+        received[row.part] += len(row.keys)
+    assert max(received.values()) < 2 * sum(received.values()) / parts
+
+    seen, removed = set(), {}
+    for i, text in enumerate(texts):
+        covered = set()
+        for p in range(len(text) - 99):
+            if text[p : p + 100] in seen:
+                covered.update(range(p, p + 100))
+            seen.add(text[p : p + 100])
+        removed[i] = len(covered)
+    found = without_repeats(docs.withColumnRenamed("key", "doc_id"), chunk_bytes=200_000)
+    assert {r.doc_id: r.n_removed for r in found.collect()} == removed
+    assert sum(removed.values()) > 100_000
+
+
 def test_merge_runs_keeps_order_and_prefixes():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(0, 9))) for _ in range(rng.randint(0, 40))) for _ in range(5)]
