@@ -70,8 +70,8 @@ def write_warc(
     url: str = "url",
     html: str = "html",
     smallest_revisit: int = 0,
-    file_bytes: int = 1 << 30,
-    range_bytes: int = 64 << 20,
+    file_bytes: int = 16 << 20,
+    range_bytes: int = 128 << 20,
     date: str = "1970-01-01T00:00:00Z",
 ) -> DataFrame:
     """Write one record for each row below the new folder ``folder``; return the list of files.
@@ -80,6 +80,10 @@ def write_warc(
     smallest key is a response and the others revisit it. Repeated rows revisit the first of them.
     A null payload is empty, a null URL is named after the page, and pages without a key are
     responses. An empty table makes no file; other columns are ignored.
+
+    A task writes the pages of a range of ``range_bytes`` of HTML and begins a new file after each
+    ``file_bytes`` compressed. HTML shrinks to less than half, so ranges should be much larger than
+    files for the size to decide where most files end.
     """
     rows = pages.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"), F.col(html).alias("html"))
     nothing = F.lit(None).cast("string")

@@ -8,6 +8,7 @@ from fleetlens.llm.components import connected_components
 from fleetlens.llm.embeddings import near_embeddings
 from fleetlens.llm.url_rules import UrlRule, judge_urls
 from fleetlens.llm.warc import read_warc, write_warc
+from pyspark.sql import functions as F
 
 PAGES = "page_id long, url string, html string, shard int"
 
@@ -33,6 +34,16 @@ def test_archives_return_every_page(spark, tmp_path):
     assert write_warc(spark.createDataFrame([], PAGES), folder).count() == 0
 
 
+def test_archives_are_cut_by_size(spark, tmp_path):
+    # Made-up pages of hexadecimal digits, about 22 MB when compressed.
+    html = F.expr("array_join(transform(sequence(1, 500), i -> sha2(concat(id, '-', i), 256)), '')")
+    pages = spark.range(1_200).select(F.col("id").alias("page_id"), F.lit("http://x.com/").alias("url"), html.alias("html"))
+    files = write_warc(pages, str(tmp_path / "warc")).orderBy("file").collect()
+    assert [r.shard for r in files] == [0, 0]
+    assert 16 << 20 <= files[0].bytes < 17 << 20
+    assert sum(r.records for r in files) == 1_200
+
+
 def test_longest_rule_decides(spark):
     rules = [UrlRule("com/", "allow"), UrlRule("example.com/en/", "block"), UrlRule("www.example.com/en/", "allow"), UrlRule("net/*/ads", "block")]
     cases = {
