@@ -25,9 +25,10 @@ SHARD_COLUMNS = "shard long, sequences string, documents string, n_docs long, n_
 ROWS_AT_ONCE = 256
 
 
-def sequence_schema(length: int) -> pa.Schema:
-    """Ids take 16 bits, so vocabularies of up to 65,536 entries fit."""
-    return pa.schema([("input_ids", pa.list_(pa.uint16(), length)), ("attention_mask", pa.list_(pa.bool_(), length))])
+def sequence_schema(length: int, largest_id: int) -> pa.Schema:
+    """Ids take 16 bits if the largest one fits, else 32."""
+    ids = pa.uint16() if largest_id < 1 << 16 else pa.uint32()
+    return pa.schema([("input_ids", pa.list_(ids, length)), ("attention_mask", pa.list_(pa.bool_(), length))])
 
 
 def write_token_files(
@@ -42,7 +43,9 @@ def write_token_files(
     import numpy as np
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, schema = word_encoder(tokenizer, end_id), sequence_schema(length)
+        encoder = word_encoder(tokenizer, end_id)
+        schema = sequence_schema(length, max(end_id, *encoder.tokenizer.get_vocab().values()))
+        id_type = schema.field("input_ids").type.value_type.to_pandas_dtype()
         files, path = open_folder(folder)
         names, index, total, shard, waiting, held = [], [], 0, None, [], 0
         sink = writer = None
@@ -60,7 +63,7 @@ def write_token_files(
                     names = [f"shard-{shard:06}-{uuid.uuid4().hex}.{kind}.arrow" for kind in ("sequences", "documents")]
                     sink = files.open_output_stream(f"{path}/{names[0]}")
                     writer = pa.ipc.new_file(sink, schema)
-                ids = np.frombuffer(encoder.encode(body.as_py()), dtype="<u4").astype(np.uint16)
+                ids = np.frombuffer(encoder.encode(body.as_py()), dtype="<u4").astype(id_type)
                 index.append((doc, total, len(ids)))
                 total += len(ids)
                 waiting.append(ids)

@@ -1,9 +1,11 @@
 """Document operators against brute force, on small texts made up for the tests."""
 
 import hashlib
+import json
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -158,6 +160,19 @@ def test_token_files_hold_every_document(spark, documents, texts, none, tmp_path
     assert write_token_files(none, folder, default_tokenizer()).count() == 0
 
 
+def test_token_files_keep_large_ids(documents, texts, tmp_path):
+    # A made-up tokenizer: the usual one with all ids raised beyond 16 bits.
+    raised = json.loads(Path(default_tokenizer()).read_text())
+    raised["model"]["vocab"] = {token: i + 70_000 for token, i in raised["model"]["vocab"].items()}
+    for token in raised["added_tokens"]:
+        token["id"] += 70_000
+    path = tmp_path / "raised.json"
+    path.write_text(json.dumps(raised))
+    encoder, folder = WordEncoder(str(path), end_id=70_002), str(tmp_path / "tokens")
+    shards = write_token_files(documents, folder, str(path), length=64, end_id=70_002)
+    assert {r.key: r.ids_crc32 for r in read_documents(shards, folder).collect()} == {i: zlib.crc32(encoder.encode(t)) for i, t in enumerate(texts)}
+
+
 def test_packing_places_every_id_once(documents, texts, none):
     rows = pack_documents(documents, default_tokenizer(), capacity=256).collect()
     encoder, sequences = WordEncoder(default_tokenizer(), end_id=2), {}
