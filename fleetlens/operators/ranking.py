@@ -73,6 +73,34 @@ def count_worse(df: DataFrame, value: str, worse: str, out: str = "worse", parti
     return df.join(broadcast_if_small(counts), value, "left")
 
 
+def number_rows(df: DataFrame, group: str, order: list[str], out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: 1, 2, 3 ... within each ``group`` by ``order``, however large a group is.
+
+    Groups are few, such as brands. Rows are range-partitioned by group and order and numbered inside each partition; the group's
+    rows in earlier partitions are added.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n_parts, group, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    # At most one row per group and range partition.
+    totals = ranged.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col(group).alias("_group"), F.col("_part").alias("_at"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")
+    )
+    local = ranged.withColumn("_row", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order)))
+    return (
+        local.join(F.broadcast(offsets), (F.col("_part") == F.col("_at")) & F.col(group).eqNullSafe(F.col("_group")))
+        .withColumn(out, F.col("_row") + F.col("_off"))
+        .drop("_part", "_row", "_group", "_at", "_off")
+    )
+
+
 def quintile_score(worse_count: str, population: str) -> F.Column:
     """1 + floor(5 x (r - 1) / n) with r = 1 + worse_count: 1 is the bottom fifth, 5 the top."""
     return (F.lit(1) + F.floor(F.col(worse_count) * 5 / F.col(population))).cast("int")

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import clock_hhmm, month_label
 from fleetlens.functions.numeric import mean_money, ratio, round_money
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.ranking import number_rows
 
 DEFAULT_AS_OF = dt.date(2026, 6, 25)
 # The online travel agency whose bookings the counter tags in the day's plan.
@@ -46,8 +47,7 @@ def daily_game_plan(
 
     ``bookings`` and ``customers`` are current versions. Brand, customer and
     category must exist; the agency may be missing. Numbering is by pickup time,
-    then reservation_id, within brand. The window only sees one day of active
-    bookings, so its per-brand partitions stay small.
+    then reservation_id, within brand, and a brand's bookings may fill many tasks.
     """
     day = (
         bookings.filter(_is("status", ACTIVE) & (F.to_date("pickup_datetime") == F.lit(as_of)))
@@ -68,10 +68,10 @@ def daily_game_plan(
         .when(F.col("c_corp"), F.lit("* CORPORATE*"))
         .otherwise(F.lit(""))
     )
-    w = Window.partitionBy("brand_name").orderBy("pickup_datetime", "reservation_id")
+    numbered = number_rows(joined, "brand_name", ["pickup_datetime", "reservation_id"], "letra")
     return (
-        joined.select(
-            F.row_number().over(w).cast("int").alias("letra"),
+        numbered.select(
+            F.col("letra").cast("int").alias("letra"),
             "reservation_id",
             F.concat(F.col("brand_name"), F.lit(" //")).alias("marca"),
             tag.alias("tipo_vip"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import re
 
 from pyspark.sql import functions as F
 
@@ -82,6 +83,16 @@ def test_game_plan_ties_and_tags(spark):
                    (4, 2, "", "22:45")]
 
 
+def test_game_plan_spreads_a_large_brand_over_tasks(spark):
+    bookings, brands, custs, cats, agencies = _fixture(spark)
+    one = bookings.where("reservation_id = 1").drop("reservation_id")
+    many = spark.range(1, 1_001).withColumnRenamed("id", "reservation_id").crossJoin(one).select(bookings.columns)
+    plan = reports.daily_game_plan(many, brands, custs, cats, agencies, as_of=dt.date(2026, 4, 1))
+    assert [(r.reservation_id, r.letra) for r in plan.collect()] == [(i, i) for i in range(1, 1_001)]
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"row_number\(\) windowspecdefinition\(_part#\d+, brand_name#", text)
+
+
 def test_brand_month_rounding_and_nulls(spark):
     bookings, brands, *_ = _fixture(spark)
     got = {(r.brand_name, r.mes): r for r in reports.no_show_by_brand_month(bookings, brands).collect()}
