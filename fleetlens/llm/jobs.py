@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from fleetlens.llm.bagminhash import near_documents
 from fleetlens.llm.decontaminate import benchmark_leaks
 from fleetlens.llm.embeddings import near_embeddings
+from fleetlens.llm.fill_middle import fill_in_middle, restored_text
 from fleetlens.llm.packing import pack_documents
+from fleetlens.llm.personal_data import REPORTED_ALWAYS, listed, of_kinds, personal_data
 from fleetlens.llm.quality import QualityModel, document_statistics, fit_quality, score_quality
 from fleetlens.llm.repeats import without_repeats
 from fleetlens.llm.shards import balanced_shards
 from fleetlens.llm.storage import stored
+from fleetlens.llm.token_alignment import align_tokenizers
 from fleetlens.llm.token_files import read_documents, write_token_files
-from fleetlens.llm.tokens import default_tokenizer
+from fleetlens.llm.tokens import default_tokenizer, tokenizer_file
 from fleetlens.llm.url_rules import UrlRule, judge_urls
 from fleetlens.llm.warc import read_warc, write_warc
 from fleetlens.session import scratch_path
@@ -107,3 +110,35 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take passages of 100 bytes and more that occur earlier out of all documents."""
     return without_repeats(table(spark, data_dir, "documents")).drop("text")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in all documents."""
+    kinds = [kind.name for kind in REPORTED_ALWAYS]
+    found = personal_data(table(spark, data_dir, "documents"))
+    return found.select(
+        F.col("key").alias("doc_id"),
+        *(F.size(of_kinds(F.col("spans"), kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(F.col("spans"), *kinds)).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the middle of all documents to the end, and take the results apart again."""
+    made = fill_in_middle(table(spark, data_dir, "documents"))
+    return made.select(
+        F.col("key").alias("doc_id"),
+        "n",
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of two tokenizers in all documents."""
+    found = align_tokenizers(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.withColumnRenamed("key", "doc_id")

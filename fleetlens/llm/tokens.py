@@ -87,6 +87,10 @@ def word_encoder(path: str, end_id: int) -> WordEncoder:
     return WordEncoder(path, end_id)
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_tokenizer() -> str:
-    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenizer_file("word_bpe_49k.json")
