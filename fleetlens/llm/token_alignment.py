@@ -15,7 +15,6 @@ import functools
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -30,7 +29,7 @@ PROBE = "It's 12,5 % of a  test\n\n  for\tspaces ... ünder_scores, 漢字 and 
 #: Characters of a text that are aligned at once, up to the next cut.
 SEGMENT = 1 << 20
 #: Bytes of aligned pieces that a Python worker remembers, and the longest piece among them.
-REMEMBERED_BYTES = 100 << 20
+REMEMBERED_BYTES = 200 << 20
 REMEMBERED_LENGTH = 64
 BLOCK_BYTES = 32 << 20
 SENT_AT_ONCE = 16 << 20
@@ -46,6 +45,7 @@ class Aligner:
 
     def __init__(self, byte_level: str, pieces: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+        import numpy as np
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -53,42 +53,66 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=pieces)
         signs = {byte: byte for byte in range(256)} | {sign: byte for byte, sign in byte_signs().items()}
-        self.bytes_a = {i: bytes(signs[ord(c)] for c in token) for token, i in self.a.get_vocab().items()}
+        vocabulary = {i: bytes(signs[ord(c)] for c in token) for token, i in self.a.get_vocab().items()}
+        self.bytes_a = [vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)]
         named = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(name[1:-1], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in named]
+        self.lengths_a, self.lengths_b = (np.array([*map(len, tokens)]) for tokens in (self.bytes_a, self.bytes_b))
+        # How each id is written inside its group and at its end.
+        self.written = [f"{i}{sign}" for tokens, end in ((self.bytes_a, "|"), (self.bytes_b, ";")) for i in range(len(tokens)) for sign in (",", end)]
         self.known: dict[str, Piece | None] = {}
+        self.earlier: dict[str, Piece | None] = {}
         self.size = 0
         across = any("▁" in name.lstrip("▁") for _, name in named)
-        self.cuts = not across and self.ids([PROBE]) == [tuple(sum(ids, []) for ids in zip(*self.ids(CUT.split(PROBE)), strict=True))]
-
-    def ids(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        a = self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
-        return [(x.ids, y) for x, y in zip(a, self.b.encode(texts, num_threads=1), strict=True)]
-
-    def aligned(self, piece: str, ids_a: list[int], ids_b: list[int]) -> Piece | None:
-        """Groups as text, linked pairs as 64-bit numbers, and the numbers of tokens and groups; None if bytes are lost."""
-        tokens_a, tokens_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if not b"".join(tokens_a) == b"".join(tokens_b) == b" " + piece.encode():
-            return None
-        ends_a, ends_b = list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b)))
-        groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        while i < len(ids_a):
-            links.append(ids_a[i] * PAIR + ids_b[j])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i += end_a <= end_b
-            j += end_b <= end_a
-            if end_a == end_b:
-                groups.append(",".join(map(str, ids_a[first_i:i])) + "|" + ",".join(map(str, ids_b[first_j:j])))
-                first_i, first_j = i, j
-        return ";".join(groups), b"".join(link.to_bytes(8, "little") for link in links), len(ids_a), len(ids_b), len(groups)
+        self.cuts = not across and self.ids(PROBE) == tuple(sum(ids, []) for ids in zip(*map(self.ids, CUT.split(PROBE)), strict=True))
+
+    def ids(self, text: str) -> tuple[list[int], list[int]]:
+        return self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.b.encode(text, num_threads=1)
+
+    def aligned(self, pieces: list[str]) -> list[Piece | None]:
+        """Groups as text, linked pairs as 64-bit numbers, and the numbers of tokens and groups of each piece; None if it loses bytes.
+
+        Several pieces are encoded as one text, so they must not begin or end with white space.
+        """
+        import numpy as np
+
+        text = " ".join(pieces)
+        ids_a, ids_b = self.ids(text)
+        if not b"".join(map(self.bytes_a.__getitem__, ids_a)) == b"".join(map(self.bytes_b.__getitem__, ids_b)) == b" " + text.encode():
+            return [None] if len(pieces) == 1 else [self.aligned([piece])[0] for piece in pieces]
+        a, b = np.array(ids_a), np.array(ids_b)
+        ends_a, ends_b = self.lengths_a[a].cumsum(), self.lengths_b[b].cumsum()
+        # Each stretch between two ends of either side lies in one token of each, which makes a link.
+        ends = np.union1d(ends_a, ends_b)
+        last_a, last_b = ends_b[np.searchsorted(ends_b, ends_a)] == ends_a, ends_a[np.searchsorted(ends_a, ends_b)] == ends_b
+        links = a[np.searchsorted(ends_a, ends)] * PAIR + b[np.searchsorted(ends_b, ends)]
+        # Write the A tokens of a group before its B tokens.
+        groups_a, groups_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        order = np.argsort(np.concatenate([2 * groups_a, 2 * groups_b + 1]), kind="stable")
+        codes = np.concatenate([2 * a + last_a, 2 * (len(self.bytes_a) + b) + last_b])[order]
+        written = [*map(self.written.__getitem__, codes.tolist())]
+
+        behind = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
+        upto = [np.searchsorted(found, behind, side="right").tolist() for found in (ends, ends_a, ends_b, ends_a[last_a])]
+        result, link, token_a, token_b, group = [], 0, 0, 0, 0
+        for next_link, next_a, next_b, next_group in zip(*upto, strict=True):
+            groups = "".join(written[token_a + token_b : next_a + next_b])[:-1]
+            result.append((groups, links[link:next_link].tobytes(), next_a - token_a, next_b - token_b, next_group - group))
+            link, token_a, token_b, group = next_link, next_a, next_b, next_group
+        return result
 
     def learn(self, new: list[str]) -> dict[str, Piece | None]:
-        """Align new pieces and remember the short ones; the memory starts anew when it is full."""
-        found = {piece: self.aligned(piece, *ids) for piece, ids in zip(new, self.ids(new), strict=True)}
+        """Look pieces up among those of some time ago or align them, and remember the short ones."""
+        found = {piece: self.earlier[piece] for piece in new if piece in self.earlier}
+        new = [piece for piece in new if piece not in found]
+        plain = [piece for piece in new if piece.strip() == piece]
+        if plain:
+            found.update(zip(plain, self.aligned(plain), strict=True))
+        found.update((piece, self.aligned([piece])[0]) for piece in new if piece.strip() != piece)
         short = {piece: result for piece, result in found.items() if len(piece) <= REMEMBERED_LENGTH}
         added = sum(400 + 16 * len(piece) for piece in short)
-        if self.size + added > REMEMBERED_BYTES:
-            self.known, self.size = {}, 0
+        if self.size + added > REMEMBERED_BYTES // 2:
+            self.earlier, self.known, self.size = self.known, {}, 0
         self.known.update(short)
         self.size += added
         return found
@@ -111,7 +135,7 @@ class Aligner:
                 entries = [self.known[piece] for piece in pieces]
             except KeyError:
                 known = self.known
-                found = self.learn(list({piece for piece in pieces if piece not in known}))
+                found = self.learn([*{piece: None for piece in pieces if piece not in known}])
                 entries = [found[piece] if piece in found else known[piece] for piece in pieces]
             if None in entries:
                 parts = []
