@@ -23,6 +23,7 @@ from fleetlens.plans import (
     dashboard,
     history,
     ingest,
+    measure_reports,
     measures,
     models,
     operations,
@@ -396,6 +397,22 @@ def evaluate_measures(spark, data_dir):
     return measures.evaluate_measures(star, measures.MEASURE_ORDER, by=("year", "month"))
 
 
+def measures_vs_previous_month(spark, data_dir, names=measure_reports.COMPARED):
+    """Each measure per calendar month next to its value of the whole month before."""
+    return measure_reports.versus_previous_month(measures.Star.from_sources(spark, data_dir, materialize=True), names)
+
+
+def custom_measures(spark, data_dir):
+    """Measures composed from others by formulas and filters, in every breakdown that their table has."""
+    star = measures.Star.from_sources(spark, data_dir, materialize=True)
+    return measure_reports.in_breakdowns(star, measure_reports.composed_measures(), measure_reports.BREAKDOWNS)
+
+
+def rank_any_member(spark, data_dir, pairs=measure_reports.RANKED):
+    """All members of a column ranked by a measure, for several such pairs."""
+    return measure_reports.ranked_by_measure(measures.Star.from_sources(spark, data_dir, materialize=True), pairs)
+
+
 # --- approximate aggregates ---------------------------------------------------------------------
 
 

@@ -73,6 +73,38 @@ def count_worse(df: DataFrame, value: str, worse: str, out: str = "worse", parti
     return df.join(broadcast_if_small(counts), value, "left")
 
 
+def rank_within(df: DataFrame, groups: list[str], value: str, out: str, descending: bool = True) -> DataFrame:
+    """Add ``out``: 1 + the rows of the same ``groups`` with a strictly better ``value``, however large a group is.
+
+    Without ``groups`` all rows are ranked together. Larger values are better if ``descending``.
+    """
+    checkpoint_root(df.sparkSession)
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    ranged = (
+        df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+        .repartitionByRange(n_parts, *groups, order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    # One row for each group and range partition it reaches into.
+    totals = ranged.groupBy("_part", *groups).agg(F.sum("_n").alias("_t"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_part", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *groups, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    better = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    ranks = _join_null_safe(better, broadcast_if_small(offsets), ["_part", *groups])
+    ranks = ranks.select(*groups, value, (F.lit(1) + F.col("_before") + F.col("_off")).cast("long").alias(out))
+    return _join_null_safe(df, broadcast_if_small(ranks), [*groups, value])
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Look each row of ``left`` up in ``right``, where a null key equals another null."""
+    named = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(named, same).drop(*[f"_r_{k}" for k in keys])
+
+
 def number_rows(df: DataFrame, group: str, order: list[str], out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out``: 1, 2, 3 ... within each ``group`` by ``order``, however large a group is.
 
