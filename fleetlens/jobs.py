@@ -19,8 +19,10 @@ from fleetlens.operators.latest import (
 )
 from fleetlens.plans import (
     approximate,
+    commissions,
     customers,
     dashboard,
+    fleet,
     history,
     ingest,
     measure_reports,
@@ -284,6 +286,26 @@ def booking_lead_time_profile(spark, data_dir):
     return operations.booking_lead_time_profile(_bookings(spark, data_dir)[1])
 
 
+def fleet_utilization_daily(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return fleet.fleet_utilization_daily(b, s.vehicle_categories, s.table("fleet_inventory"))
+
+
+def season_fleet_plan(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return fleet.season_fleet_plan(b, s.vehicle_categories, s.table("fleet_inventory"))
+
+
+def no_shows_after_delays(spark, data_dir):
+    s, b = _bookings(spark, data_dir)
+    return operations.no_shows_after_delays(b, current_flights(s.flights))
+
+
+def agency_commission_statements(spark, data_dir):
+    s = _src(spark, data_dir)
+    return commissions.agency_commission_statements(s.reservations, s.agencies)
+
+
 def late_row_report(spark, data_dir):
     s = _src(spark, data_dir)
     return operations.late_row_report(s.reservations, s.flights)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.dates import day_start, days_between_ts, month_label, whole_days_between
 from fleetlens.functions.numeric import pct
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.timeline import running_totals
 
 # Days after the end of the pickup (or arrival) day within which a feed row is on time.
 BOOKING_ALLOWANCE_DAYS = 10
@@ -49,6 +50,33 @@ def booking_lead_time_profile(bookings: DataFrame) -> DataFrame:
     return agg.select("agency_id", "lead_days", "bookings", "no_shows", pct("no_shows", "bookings").alias("no_show_pct"))
 
 
+def no_shows_after_delays(bookings: DataFrame, flights: DataFrame, hours: float = 3, target: float = 20) -> DataFrame:
+    """No-show rate per hour of pickup, by how the flights of the ``hours`` before it arrived.
+
+    Flights before a pickup are those that had arrived by then less those that had arrived when the
+    span began. Both come from one running total over arrival times, so bookings and flights never
+    meet as pairs, and pickups at the same time are looked up once.
+    """
+    span = F.make_dt_interval(mins=F.lit(round(hours * 60)))
+    pickups = bookings.groupBy(F.col("pickup_datetime").alias("pickup")).agg(
+        F.count("*").alias("bookings"), F.count_if(F.col("status") == "no_show").alias("no_shows")
+    )
+    arrived = flights.select(F.col("arrival_datetime").alias("time"), F.lit(1).alias("landed"), (F.col("status") == "delayed").cast("int").alias("delayed"))
+    ends = pickups.select("pickup", F.inline(F.array(
+        F.struct(F.col("pickup").alias("time"), F.lit(1).alias("sign")), F.struct((F.col("pickup") - span).alias("time"), F.lit(-1).alias("sign"))
+    )))
+    asked = ends.select("time", F.lit(0).alias("landed"), F.lit(0).alias("delayed"))
+    totals = running_totals(arrived.unionByName(asked), [], "time", ["landed", "delayed"])
+    before = ends.join(totals, "time").groupBy("pickup").agg(*[F.sum(F.col("sign") * F.col(c)).alias(c) for c in ("landed", "delayed")])
+    kind = F.when(F.col("landed") == 0, "none").when(F.col("delayed") * 100 >= F.col("landed") * F.lit(target), "delayed").otherwise("normal")
+    return (
+        pickups.join(before, "pickup")
+        .groupBy(F.hour("pickup").alias("hour"), kind.alias("arrivals"))
+        .agg(F.sum("bookings").alias("bookings"), F.sum("no_shows").alias("no_shows"))
+        .withColumn("no_show_pct", pct("no_shows", "bookings"))
+    )
+
+
 def _late(df: DataFrame, feed: str, key: str, event_ts: str, sent_ts: str, allowance_days: int) -> DataFrame:
     deadline = day_start(F.date_add(F.to_date(event_ts), 1 + allowance_days))
     return (

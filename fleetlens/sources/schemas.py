@@ -96,6 +96,15 @@ AIRLINES = T.StructType(
     ]
 )
 
+FLEET_INVENTORY = T.StructType(
+    [
+        T.StructField("lot_id", T.LongType()),
+        T.StructField("category_id", T.IntegerType()),
+        T.StructField("vehicles", T.IntegerType()),
+        T.StructField("valid_from", T.DateType()),
+    ]
+)
+
 CALENDAR = T.StructType(
     [
         T.StructField("date", T.DateType()),
@@ -128,7 +137,7 @@ LOOKUPS = {
     "airlines": AIRLINES,
 }
 
-SCHEMAS = {name: spec[0] for name, spec in FEEDS.items()} | dict(LOOKUPS) | {"calendar": CALENDAR}
+SCHEMAS = {name: spec[0] for name, spec in FEEDS.items()} | dict(LOOKUPS) | {"fleet_inventory": FLEET_INVENTORY, "calendar": CALENDAR}
 
 # Status domains of the two facts, spelled exactly as the feeds send them.
 BOOKING_STATUSES = ("activa", "completada", "no_show", "cancelada")

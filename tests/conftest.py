@@ -13,7 +13,7 @@ import pytest
 from fleetlens.session import local_session
 
 FEED_TABLES = (
-    "reservations", "flights", "customers", "brands", "vehicle_categories", "agencies", "airlines",
+    "reservations", "flights", "customers", "brands", "vehicle_categories", "agencies", "airlines", "fleet_inventory",
 )
 
 
