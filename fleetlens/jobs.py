@@ -22,6 +22,7 @@ from fleetlens.plans import (
     commissions,
     customers,
     dashboard,
+    exchange,
     fleet,
     history,
     ingest,
@@ -379,7 +380,7 @@ def load_lookup_tables(spark, data_dir):
 
 
 def export_star_csv(spark, data_dir):
-    return refresh.export_star_csv(spark, data_dir, scratch_path(spark, "export"))
+    return exchange.export_star_csv(spark, data_dir, scratch_path(spark, "export"))
 
 
 def refresh_reports(spark, data_dir):

@@ -1,6 +1,6 @@
-"""Scheduled jobs that write: the star export, the report refresh and the daily-KPI restatement.
+"""Scheduled jobs that write: the report refresh and the daily-KPI restatement.
 
-All three keep their progress in the folders they write, so a stopped run can
+Both keep their progress in the folders they write, so a stopped run can
 be started again: published tables are versioned (:mod:`fleetlens.sources.store`),
 finished steps leave a marker tied to a fingerprint of the input files, and
 merges recompute affected partitions from stored state instead of adding
@@ -15,92 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.calendar import build_calendar
-from fleetlens.operators.latest import current_bookings, current_customers, current_flights, latest_version
+from fleetlens.operators.latest import latest_version
 from fleetlens.plans import ingest, reports
 from fleetlens.sources import store
 from fleetlens.session import checkpoint_root
-from fleetlens.sources.schemas import CALENDAR, LOOKUPS, SCHEMAS
+from fleetlens.sources.schemas import LOOKUPS
 from fleetlens.sources.tables import Sources, table_path
 
-# --- CSV export ---------------------------------------------------------------------------------
-
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "encoding": "UTF-8",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-    "dateFormat": "yyyy-MM-dd",
-    "nullValue": "",
-    "quoteAll": "false",
-    "escape": '"',
-    # Spark trims text on write by default; names and emails must keep their spaces.
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-
-
-def _csv_ready(df: DataFrame) -> DataFrame:
-    """Booleans as True/False text; everything else as Spark writes it."""
-    cols = []
-    for f in df.schema.fields:
-        if f.dataType.typeName() == "boolean":
-            cols.append(
-                F.when(F.col(f.name), F.lit("True")).when(~F.col(f.name), F.lit("False")).alias(f.name)
-            )
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
-
-
-def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The curated star: current facts, current customers, lookups and the default calendar."""
-    s = Sources(spark, data_dir)
-    return {
-        "fact_reservations": current_bookings(s.reservations),
-        "fact_flights": current_flights(s.flights),
-        "dim_customers": current_customers(s.customers),
-        "dim_brands": s.brands,
-        "dim_vehicle_categories": s.vehicle_categories,
-        "dim_agencies": s.agencies,
-        "dim_airlines": s.airlines,
-        "dim_calendar": build_calendar(spark),
-    }
-
-
-STAR_SCHEMAS = {
-    "fact_reservations": SCHEMAS["reservations"],
-    "fact_flights": SCHEMAS["flights"],
-    "dim_customers": SCHEMAS["customers"],
-    "dim_brands": LOOKUPS["brands"],
-    "dim_vehicle_categories": LOOKUPS["vehicle_categories"],
-    "dim_agencies": LOOKUPS["agencies"],
-    "dim_airlines": LOOKUPS["airlines"],
-    "dim_calendar": CALENDAR,
-}
-
-
-def export_star_csv(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write each star table as a headered CSV folder; returns (table_name, rows read back)."""
-    counts = []
-    for name, df in star_tables(spark, data_dir).items():
-        path = store.publish(_csv_ready(df), os.path.join(out_dir, name), fmt="csv", options=CSV_OPTIONS)
-        back = spark.read.schema(STAR_SCHEMAS[name]).options(**CSV_READ_OPTIONS).csv(path)
-        counts.append((name, back.count()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
-
-
-def read_star_csv(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
-    """Read the newest export of every star table with its declared schema."""
-    out = {}
-    for name, schema in STAR_SCHEMAS.items():
-        path = store.latest_path(spark, os.path.join(export_dir, name))
-        if path is not None:
-            out[name] = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
-    return out
-
-
 # --- scheduled refresh --------------------------------------------------------------------------
 
 REPORT_NAMES = (
@@ -271,6 +192,4 @@ def restate_daily_kpis(spark: SparkSession, data_dir: str, root: str, later_mont
     return kpis.table()
 
 
-__all__ = [
-    "export_star_csv", "read_star_csv", "refresh_reports", "restate_daily_kpis", "DailyKpiStore",
-]
+__all__ = ["refresh_reports", "restate_daily_kpis", "DailyKpiStore"]

@@ -23,6 +23,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def new_version_path(table_dir: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return os.path.join(table_dir, f"v{stamp}-{uuid.uuid4().hex[:12]}")
@@ -70,6 +75,26 @@ def read_latest(spark: SparkSession, table_dir: str, schema=None, fmt: str = "pa
     return reader.load(path)
 
 
+def put_in_place(spark: SparkSession, finished: str, target: str) -> str | None:
+    """Make the folder ``finished`` the content of ``target`` by renaming.
+
+    What ``target`` held before is kept, as a hidden folder beside it whose path is returned: nothing
+    is deleted. Both renames are single steps on a file system with folders, so a reader sees the
+    earlier content, none for a moment, or the new one, never a mixture.
+    """
+    fs, new = _fs(spark, finished)
+    place = spark._jvm.org.apache.hadoop.fs.Path(target)
+    kept = None
+    if fs.exists(place):
+        kept = os.path.join(os.path.dirname(target), f"_replaced-{os.path.basename(target)}-{os.path.basename(new_version_path(''))}")
+        if not fs.rename(place, spark._jvm.org.apache.hadoop.fs.Path(kept)):
+            raise OSError(f"cannot set {target} aside")
+    fs.mkdirs(place.getParent())
+    if not fs.rename(new, place):
+        raise OSError(f"cannot move new content to {target}")
+    return kept
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file (used to record a finished step of a resumable job)."""
     fs, p = _fs(spark, path)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from conftest import assert_same_rows, duck_rows
-from fleetlens.plans import ingest, refresh, sql
+from fleetlens.plans import exchange, ingest, refresh, sql
 from fleetlens.sources import store
 
 
@@ -32,19 +34,38 @@ def test_ingest_rerun_publishes_the_same_table(spark, odd_dir, tmp_path):
     assert_same_rows(rows, duck_rows(sql.load("ingest_reservations"), odd_dir))
 
 
-def test_export_round_trip_keeps_values(spark, odd_dir, tmp_path):
+# Made-up texts that a careless reader or writer of CSV would change.
+TEXTS = ["a\rb", "a\r\nb", "\n", " lead", "tail ", '"', '""', "a,b", "", None, "\\", '\\"', "NA", "null", "\t", "#x", "0012", "é😀", "True", "\x00", '"x",']
+
+
+def test_csv_files_keep_every_value(spark, tmp_path):
+    moment = dt.datetime(2026, 3, 1, 5, 6, 7, 89)
+    rows = [(i, text, i % 2 == 0, moment.replace(microsecond=i * 1000 + 7 * (i % 3)), decimal.Decimal(i) / 100, i / 7, None) for i, text in enumerate(TEXTS)]
+    rows += [(None, "all null but this", None, None, None, None, None), (99, "midnight", False, dt.datetime(1999, 1, 1), None, None, "")]
+    df = spark.createDataFrame(rows, "id long, email string, vip boolean, sent timestamp_ntz, paid decimal(12,2), share double, last string")
+    path = str(tmp_path / "t")
+    exchange.write_csv(df, path)
+    back = exchange.read_csv(spark, path, df.schema)
+    assert back.schema == df.schema
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_plain_files_are_read_by_column_name(spark, tmp_path):
+    (tmp_path / "dim_brands.csv").write_text('priority,group,brand_id,brand_name,note\nhigh,G,1,"One, Inc",x\n,"",2,,\n', encoding="utf-8")
+    back = exchange.read_csv(spark, str(tmp_path / "dim_brands.csv"), exchange.STAR_SCHEMAS["dim_brands"], exchange.OTHER_NAMES)
+    assert back.columns == ["brand_id", "brand_name", "brand_group", "priority"]
+    assert [tuple(r) for r in back.orderBy("brand_id").collect()] == [(1, "One, Inc", "G", "high"), (2, None, "", None)]
+    with pytest.raises(FileNotFoundError, match="fact_reservations"):
+        exchange.read_star_csv(spark, str(tmp_path))
+
+
+def test_export_replaces_the_one_before_and_reads_back_equal(spark, odd_dir, small_dir, tmp_path):
     out = str(tmp_path)
-    counts = {r.table_name: r.rows for r in refresh.export_star_csv(spark, odd_dir, out).collect()}
-    back = refresh.read_star_csv(spark, out)
-    assert set(back) == set(counts)
-    written = refresh.star_tables(spark, odd_dir)
-    for name in ("fact_reservations", "fact_flights", "dim_customers", "dim_brands", "dim_calendar"):
-        assert back[name].count() == counts[name]
-        # Timestamps are written to the second, so compare with the written values at that precision.
-        expected = written[name].select(*[
-            F.to_timestamp_ntz(F.date_format(f.name, "yyyy-MM-dd HH:mm:ss")).alias(f.name)
-            if f.dataType.typeName() == "timestamp_ntz" else F.col(f.name)
-            for f in written[name].schema.fields
-        ])
-        assert back[name].exceptAll(expected).count() == 0
-        assert expected.exceptAll(back[name]).count() == 0
+    exchange.export_star_csv(spark, small_dir, out)
+    counts = {r.table_name: r.rows for r in exchange.export_star_csv(spark, odd_dir, out).collect()}
+    back, written = exchange.read_star_csv(spark, out), exchange.star_tables(spark, odd_dir)
+    assert set(back) == set(counts) == set(written)
+    for name, table in written.items():
+        assert spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(os.path.join(out, name)).count() == counts[name]
+        assert back[name].exceptAll(table).count() == 0 and table.exceptAll(back[name]).count() == 0
+    assert sum(name.startswith("_replaced-") for name in os.listdir(out)) == len(counts)
