@@ -8,10 +8,10 @@ similarity. Points come in order of time, and a text is done once no later one c
 
 Registers are banded into buckets. Members of a bucket are first compared with one pivot, then with
 a few, and what verified links have joined needs no further comparison. In the end the members of
-different groups meet each other, once for all buckets they share. Before texts are read, sketches
-of four bits for each register rule out pairs that are far from similar, and so do the shingles that
-a text has to itself: no partner can share them. Texts with few of those lie in the middle of their
-group and serve as pivots.
+different groups meet in blocks of bounded size, and only links leave a task, never pairs. Before
+texts are read, sketches of four bits for each register rule out pairs that are far from similar, and
+so do the shingles that a text has to itself: no partner can share them. Texts with few of those lie
+in the middle of their group and serve as pivots.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
+from fleetlens.llm.embeddings import groups_of
 from fleetlens.llm.shingles import TextHasher, counted, mix, text_chunks
 from fleetlens.llm.storage import frees_memory, sent_if_small, stored
 
@@ -31,9 +32,14 @@ BANDS = 20
 BAND_REGISTERS = 5
 #: Natural logarithm of how seldom a register is still empty after the first sweep over a text.
 FIRST_SWEEP = 6.0
-#: Pivots of a bucket in each round; in the last round everyone left is one.
-PIVOTS = (1, 16, None)
+#: Pivots of a bucket in the first rounds; in the last one all members left meet.
+PIVOTS = (1, 16)
 SKETCH_BITS = 4
+#: Texts and words that meet as many others inside a task.
+BLOCK_ROWS = 1024
+BLOCK_WORDS = 2_000_000
+#: What identifies a unit of work: a bucket or pivot and two of its blocks.
+UNIT = ["bucket", "one", "two"]
 
 
 def weight_levels(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,31 +143,89 @@ def own_weights(texts: DataFrame) -> DataFrame:
     return held.where("texts = 1").groupBy("doc").agg(F.sum("n").alias("own"))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Those pairs (a, b) whose texts have a weighted Jaccard similarity of at least ``threshold``."""
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "texts-to-compare")
-    texts = texts.join(sent_if_small(needed), "key", "left_semi")
-    with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+def links_in_units(units: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that connect the rows of each unit of work as all pairs of similar texts would.
+
+    In a unit, rows marked ``second`` meet the others; if ``one`` equals ``two``, all rows meet each
+    other. Texts have a weighted Jaccard similarity of at least ``threshold`` if they are linked. Rows
+    that belong together already are not compared, so a unit gives fewer links than it has rows.
+    """
+    needed = stored(units.select(F.col("doc").alias("key")).distinct(), "texts-to-compare")
+    texts = texts.join(sent_if_small(needed), "key", "left_semi").toDF("doc", "text")
+    with_texts = units.join(texts, "doc").select(*UNIT, "second", "doc", "component", "buckets", "text")
 
     @frees_memory
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = TextHasher()
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                sides = []
-                for name in ("text_a", "text_b"):
-                    found = [(first + t, s) for first, _, data, offsets in text_chunks(part.column(name)) for t, s in [hasher.shingles(data, offsets)]]
-                    texts, shingles, counts = counted(*map(np.concatenate, zip(*found, strict=True)))
-                    sides.append((texts, mix(shingles + texts.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25)), counts))
-                (rows, left, n_left), (other_rows, right, n_right) = sides
-                _, i, j = np.intersect1d(left, right, return_indices=True)
-                shared = np.bincount(rows[i], np.minimum(n_left[i], n_right[j]), part.num_rows)
-                whole = np.bincount(rows, n_left, part.num_rows) + np.bincount(other_rows, n_right, part.num_rows)
-                near = shared >= threshold * (whole - shared)
-                yield part.select(["a", "b"]).filter(pa.array(near))
-
-    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+        for unit in groups_of(batches, UNIT):
+            second = unit["second"].to_numpy()
+            if unit.num_rows > 1 and (unit["one"][0] == unit["two"][0] or 0 < second.sum() < len(second)):
+                found = similar_rows(unit, second, hasher, threshold)
+                if found:
+                    docs = unit["doc"].combine_chunks()
+                    yield pa.RecordBatch.from_arrays([docs.take(pa.array(side)) for side in zip(*found, strict=True)], names=["a", "b"])
+
+    return with_texts.repartition(*UNIT).sortWithinPartitions(*UNIT).mapInArrow(link, "a long, b long")
+
+
+def similar_rows(unit: pa.Table, second: np.ndarray, hasher: TextHasher, threshold: float) -> list[tuple[int, int]]:
+    """Similar rows of a unit, one pair for each two components that they join."""
+    parts = [(first + t, s) for first, _, data, offsets in text_chunks(unit["text"].cast(pa.large_string()).combine_chunks()) for t, s in [hasher.shingles(data, offsets)]]
+    rows, shingles, counts = counted(*map(np.concatenate, zip(*parts, strict=True)))
+    items = np.unique(shingles, return_inverse=True)[1]
+    bounds, weight = np.searchsorted(rows, np.arange(unit.num_rows + 1)), np.bincount(rows, counts, unit.num_rows)
+    component, bucket = unit["component"].to_numpy().copy(), unit["bucket"][0].as_py()
+    buckets = unit["buckets"].combine_chunks().flatten().to_numpy().reshape(unit.num_rows, -1)
+    held, found = np.zeros(len(items), counts.dtype), []
+    for row in np.flatnonzero(second) if second.any() else range(unit.num_rows):
+        others = np.flatnonzero(~second) if second.any() else np.arange(row + 1, unit.num_rows)
+        others = others[component[others] != component[row]]
+        others = others[np.minimum(weight[others], weight[row]) >= threshold * np.maximum(weight[others], weight[row])]
+        if buckets.shape[1]:
+            # Two texts are compared in the smallest of the buckets they share.
+            same = np.where(buckets[others] == buckets[row], buckets[row], np.iinfo(np.int64).max)
+            others = others[same.min(axis=1) == bucket]
+        if not len(others):
+            continue
+        own = slice(bounds[row], bounds[row + 1])
+        held[items[own]] = counts[own]
+        sizes = bounds[others + 1] - bounds[others]
+        at = np.arange(sizes.sum()) + np.repeat(bounds[others] - np.cumsum(sizes) + sizes, sizes)
+        shared = np.bincount(np.repeat(np.arange(len(others)), sizes), np.minimum(held[items[at]], counts[at]), len(others))
+        held[items[own]] = 0
+        for other in others[shared >= threshold * (weight[row] + weight[others] - shared)]:
+            if component[other] != component[row]:
+                found.append((row, other))
+                component[component == component[other]] = component[row]
+    return found
+
+
+def blocks_of(rows: DataFrame, group: str) -> DataFrame:
+    """Rows (group, blocks): the number of blocks of bounded size that each group of (group, weight) makes."""
+    most = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("weight") / BLOCK_WORDS)
+    return rows.groupBy(group).agg(F.ceil(most).cast("int").alias("blocks"))
+
+
+def around_pivots(pairs: DataFrame) -> DataFrame:
+    """Units of work in which rows (doc, component, weight, pivot, pivot_component) meet their pivot, in blocks of bounded size."""
+    blocks = blocks_of(pairs, "pivot")
+    none = F.array().cast("array<long>").alias("buckets")
+    members = pairs.join(blocks, "pivot").select(
+        F.col("pivot").alias("bucket"), F.pmod(F.xxhash64("doc"), "blocks").cast("int").alias("one"), F.lit(-1).alias("two"), F.lit(False).alias("second"), "doc", "component", none
+    )
+    pivots = pairs.groupBy("pivot").agg(F.min("pivot_component").alias("component")).join(blocks, "pivot")
+    return members.union(
+        pivots.select("pivot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("one"), F.lit(-1), F.lit(True), "pivot", "component", none)
+    )
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Units of work in which all rows (bucket, doc, component, weight, buckets) of a bucket meet: each pair of its blocks is one."""
+    own = F.pmod(F.xxhash64("doc"), "blocks").cast("int")
+    spread = rows.join(blocks_of(rows, "bucket"), "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return spread.select(
+        "bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), (F.col("own") > F.col("other")).alias("second"), "doc", "component", "buckets"
+    )
 
 
 def near_documents(documents: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text", bands: int = BANDS, band_registers: int = BAND_REGISTERS) -> DataFrame:
@@ -187,26 +251,29 @@ def near_documents(documents: DataFrame, threshold: float = 0.8, key: str = "doc
     members = members.join(own, "doc", "left").withColumn("own", F.coalesce("own", F.lit(0)))
 
     links, components = None, None
-    for pivots in PIVOTS:
+    pivot = F.struct("own", "doc", "component", "weight", "sketch", "buckets")
+    total, most_shared = F.col("weight") + F.col("pivot.weight"), F.least(F.col("weight") - F.col("own"), F.col("pivot.weight") - F.col("pivot.own"))
+    fits = (most_shared >= threshold * (total - most_shared)) & alike("sketch", "pivot.sketch", bands * band_registers, threshold)
+    meet = (F.col("bucket") == F.col("met_in")) & (F.col("component") != F.col("pivot.component")) & fits
+    for pivots in (*PIVOTS, None):
         known = members.withColumn("component", F.col("doc"))
         if components is not None:
             known = members.join(components.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         # A bucket is done once all its members belong together.
-        divided = known.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("bucket")
-        live = stored(known.join(divided, "bucket"), "live-buckets")
-        pivot = F.struct("own", "doc", "component", "weight", "sketch", "buckets").alias("pivot")
-        chosen = live.select("bucket", pivot)
+        divided = known.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.min(pivot)["component"].alias("central"))
+        live = stored(known.join(divided.where("least < most").select("bucket", "central"), "bucket"), "live-buckets")
         if pivots:
-            chosen = chosen.groupBy("bucket", F.pmod(F.xxhash64("pivot.doc"), F.lit(pivots))).agg(F.min("pivot").alias("pivot")).select("bucket", "pivot")
-        total, most_shared = F.col("weight") + F.col("pivot.weight"), F.least(F.col("weight") - F.col("own"), F.col("pivot.weight") - F.col("pivot.own"))
-        fits = (most_shared >= threshold * (total - most_shared)) & alike("sketch", "pivot.sketch", bands * band_registers, threshold)
-        first_shared = F.array_min(F.array_intersect("buckets", "pivot.buckets")) == F.col("bucket")
-        order = F.lit(True) if pivots else (F.col("doc") < F.col("pivot.doc")) & first_shared
-        pairs = live.join(chosen.withColumnRenamed("bucket", "met_in"), (F.col("bucket") == F.col("met_in")) & (F.col("component") != F.col("pivot.component")) & fits & order)
-        pairs = stored(pairs.select(F.least("doc", "pivot.doc").alias("a"), F.greatest("doc", "pivot.doc").alias("b")).distinct(), "pairs")
-        if pairs.isEmpty():
-            continue
-        found = stored(similar_pairs(pairs, rows, threshold), "similar-pairs")
+            chosen = live.groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(pivots))).agg(F.min(pivot).alias("pivot")).select(F.col("bucket").alias("met_in"), "pivot")
+            pairs = live.join(chosen, meet).select("doc", "component", "weight", F.col("pivot.doc").alias("pivot"), F.col("pivot.component").alias("pivot_component"))
+            units = around_pivots(stored(pairs.distinct(), "pairs"))
+        else:
+            # Of two members that may be linked, at least one is outside the component of the central pivot.
+            outside, inside = live.where("component <> central"), live.where("component = central")
+            meet_here = meet & (F.array_min(F.array_intersect("buckets", "pivot.buckets")) == F.col("bucket"))
+            sides = [(outside, live), (inside, outside)]
+            left = [these.join(others.select(F.col("bucket").alias("met_in"), pivot.alias("pivot")), meet_here, "left_semi") for these, others in sides]
+            units = in_blocks(stored(left[0].union(left[1]).select("bucket", "doc", "component", "weight", "buckets"), "members-left"))
+        found = stored(links_in_units(units, rows, threshold), "similar-pairs")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             components = connected_components(links)

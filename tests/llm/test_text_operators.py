@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from fleetlens.llm import repeats
+from fleetlens.llm import bagminhash, repeats
 from fleetlens.llm.bagminhash import near_documents
 from fleetlens.llm.decontaminate import benchmark_leaks
 from fleetlens.llm.loser_tree import common_prefix, merge_runs
@@ -224,3 +224,24 @@ def test_quality_of_held_out_texts(spark, texts):
     assert np.mean([(scores[i] >= 0.5) == (i < 300) for i in range(0, 600, 3)]) > 0.98
     unlearnt = score_quality(statistics, fit_quality(known.where("false")))
     assert unlearnt.where("score between 0.49 and 0.51").count() == len(scores)
+
+
+def test_a_large_group_of_near_texts_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(bagminhash, "BLOCK_ROWS", 16)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):  # all alike, but each pair only just similar or just not
+        words = list(base)
+        for _ in range(rng.randint(0, 3)):
+            words[rng.randrange(120)] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if groups[i] != groups[j] and similarity(texts[i], texts[j]) >= 0.8:
+                low, high = sorted((groups[i], groups[j]))
+                groups = [low if g == high else g for g in groups]
+    assert len(set(groups)) > 1
+    assert {r.doc_id: r.group_id for r in near_documents(docs).collect()} == dict(enumerate(groups))
