@@ -242,13 +242,16 @@ def near_documents(documents: DataFrame, threshold: float = 0.8, key: str = "doc
     same = ["same1", "same2"]
     worded = signed.where("weight > 0 and key is not null")
     classes = worded.groupBy(*same).agg(F.min("key").alias("doc"), *(F.first(c).alias(c) for c in ("weight", "sketch", "bands")))
-    buckets = classes.withColumn("buckets", F.transform("bands", lambda band, i: F.xxhash64(i, band)))
-    entries = buckets.select("doc", "weight", "sketch", "buckets", F.explode("buckets").alias("bucket"))
+    classes = classes.withColumn("buckets", F.transform("bands", lambda band, i: F.xxhash64(i, band))).drop("bands")
+    # Most texts are alone in all their buckets, so only the others' sketches are sent on.
+    entries = classes.select("doc", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(entries.join(shared, "bucket"), "bucket-members")
-    gathered = stored(members.select(F.col("doc").alias("key")).distinct(), "gathered-documents")
-    own = stored(own_weights(rows.join(sent_if_small(gathered), "key", "left_semi")), "own-weights")
-    members = members.join(own, "doc", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    places = stored(entries.join(shared, "bucket"), "shared-buckets")
+    gathered = stored(places.select(F.col("doc").alias("key")).distinct(), "gathered-documents")
+    met = sent_if_small(gathered)
+    own = stored(own_weights(rows.join(met, "key", "left_semi")), "own-weights")
+    traits = classes.join(met.withColumnRenamed("key", "doc"), "doc", "left_semi").join(own, "doc", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    members = stored(places.join(traits.drop(*same), "doc"), "bucket-members")
 
     links, components = None, None
     pivot = F.struct("own", "doc", "component", "weight", "sketch", "buckets")

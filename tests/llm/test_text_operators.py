@@ -237,10 +237,10 @@ def test_a_large_group_of_near_texts_is_compared_in_blocks(spark, monkeypatch):
             words[rng.randrange(120)] = f"x{rng.randrange(10**6)}"
         texts.append(" ".join(words))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    groups = list(range(len(texts)))
+    bags, groups = [shingles(t) for t in texts], list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if groups[i] != groups[j] and similarity(texts[i], texts[j]) >= 0.8:
+            if groups[i] != groups[j] and similarity(bags[i], bags[j]) >= 0.8:
                 low, high = sorted((groups[i], groups[j]))
                 groups = [low if g == high else g for g in groups]
     assert len(set(groups)) > 1
