@@ -1,8 +1,9 @@
 """Token ids of whole texts by a ready-made ``tokenizers`` file.
 
-The tokenizer drops white space and never lets a token cross it, so a text's ids are those of its
+Where a tokenizer drops white space and never lets a token cross it, a text's ids are those of its
 words in a row. Words repeat far more often than texts: each task looks words up in a table of
-those it has met and asks the library for new ones only.
+those it has met and asks the library for new ones only. A tokenizer that works otherwise is
+recognised by a probe text and encodes whole texts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,11 @@ import re
 import struct
 
 ID_BYTES = 4
+PROBE = "It's  Émile's 2nd\tTEST, (well-known): 12,5 % of x_y...\n\n  ﬁne 漢字 😀 \"quoted\"; O'Neil's don'T "
+#: Longer words are not remembered: in languages without spaces they are whole lines that never come again.
+LONGEST_REMEMBERED = 64
+#: Bytes that an entry of the table takes besides its word and ids.
+ENTRY_BYTES = 200
 #: Latin letters and the marks behind them, which never share a token. The apostrophe is not among
 #: the marks, as it can begin a token with letters, nor is the one letter that has two in lower case.
 PLAIN_WORD = re.compile(r"""([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?"()%&$*#]*)""")
@@ -32,53 +38,71 @@ def packed(ids: list[int]) -> bytes:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, ended by ``end_id``.
 
-    At most ``remembered`` words are kept; the table starts anew beyond that.
+    The table of words takes ``remembered`` bytes at most and starts anew beyond that.
     """
 
-    def __init__(self, path: str, end_id: int, remembered: int = 1_000_000) -> None:
+    def __init__(self, path: str, end_id: int, remembered: int = 256 << 20) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.end = end_id.to_bytes(ID_BYTES, "little")
-        self.remembered = remembered
+        self.remembered, self.size = remembered, 0
         self.model, self.signs = self.tokenizer.model, byte_signs()
         self.known: dict[str, bytes] = {"": b""}
         self.stems: dict[str, bytes] = {"": b""}
+        self.by_words = True
+        self.by_words = self.encode(PROBE) == self.whole(PROBE)
+
+    def whole(self, text: str) -> bytes:
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids) + self.end
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text; a null or empty one has the end id alone."""
+        if not self.by_words:
+            return self.whole(text or "")
         words = (text or "").replace("\n", " ").split(" ")
         try:
             return b"".join(map(self.known.__getitem__, words)) + self.end
         except KeyError:
-            self.learn({w for w in words if w not in self.known}, words)
-            return b"".join(map(self.known.__getitem__, words)) + self.end
-
-    def learn(self, new: set[str], words: list[str]) -> None:
-        if len(self.known) + len(new) > self.remembered:
-            self.known, self.stems = {"": b""}, {"": b""}
-            new = set(words)
-        whole = []
+            known = self.known
+            found = self.learn({w for w in words if w not in known})
+            return b"".join([found[w] if w in found else known[w] for w in words]) + self.end
+
+    def learn(self, new: set[str]) -> dict[str, bytes]:
+        """Encode new words, and remember the short ones."""
+        if self.size > self.remembered:
+            self.known, self.stems, self.size = {"": b""}, {"": b""}, 0
+        found, whole = {}, []
         for word in new:
             if plain := PLAIN_WORD.fullmatch(word):
-                self.known[word] = self.letters(plain[1].lower()) + self.marks(plain[2])
+                found[word] = self.letters(plain[1].lower()) + self.marks(plain[2])
             else:
                 whole.append(word)
-        for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
-            self.known[word] = packed(found.ids)
+        for word, ids in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
+            found[word] = packed(ids.ids)
+        short = {word: ids for word, ids in found.items() if len(word) <= LONGEST_REMEMBERED}
+        self.known.update(short)
+        self.size += sum(ENTRY_BYTES + len(word) + len(ids) for word, ids in short.items())
+        return found
 
     def letters(self, stem: str) -> bytes:
         """Lower-case letters go to the model as they are; all else takes the tokenizer's whole way."""
-        if stem not in self.stems:
-            signs = stem if stem.isascii() else stem.encode().decode("latin-1").translate(self.signs)
-            self.stems[stem] = packed([token.id for token in self.model.tokenize(signs)])
-        return self.stems[stem]
+        if stem in self.stems:
+            return self.stems[stem]
+        signs = stem if stem.isascii() else stem.encode().decode("latin-1").translate(self.signs)
+        ids = packed([token.id for token in self.model.tokenize(signs)])
+        if len(stem) <= LONGEST_REMEMBERED:
+            self.stems[stem] = ids
+        return ids
 
     def marks(self, tail: str) -> bytes:
-        if tail not in self.stems:
-            self.stems[tail] = packed(self.tokenizer.encode(tail, add_special_tokens=False).ids)
-        return self.stems[tail]
+        if tail in self.stems:
+            return self.stems[tail]
+        ids = packed(self.tokenizer.encode(tail, add_special_tokens=False).ids)
+        if len(tail) <= LONGEST_REMEMBERED:
+            self.stems[tail] = ids
+        return ids
 
 
 @functools.lru_cache(maxsize=1)

@@ -19,7 +19,7 @@ from fleetlens.llm.quality import document_statistics, fit_quality, score_qualit
 from fleetlens.llm.repeats import without_repeats
 from fleetlens.llm.shards import balanced_shards
 from fleetlens.llm.token_files import read_documents, sequence_at, write_token_files
-from fleetlens.llm.tokens import WordEncoder, default_tokenizer
+from fleetlens.llm.tokens import WordEncoder, default_tokenizer, tokenizer_file
 from pyspark.sql import functions as F
 
 ODD = [None, "", " \n ", "a", "é" * 70, "so so " * 900, "Don't STOP'S it's <|endoftext|> Σας 12,5% 😀 ok..", "tab\tcr\r\nend"]
@@ -137,11 +137,14 @@ def test_benchmark_leaks(spark, texts, none):
     assert benchmark_leaks(none, benchmark).count() == 0
 
 
-def test_encoder_gives_the_ids_of_the_whole_text(texts):
-    encoder = WordEncoder(default_tokenizer(), end_id=2, remembered=50)
-    for text in texts:
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_gives_the_ids_of_the_whole_text(texts, name):
+    encoder = WordEncoder(tokenizer_file(name), end_id=2, remembered=5000)
+    assert encoder.by_words == name.startswith("word")
+    for text in [*texts, "line without spaces " + "字" * 5000]:
         ids = [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert encoder.encode(text) == np.array(ids, dtype="<u4").tobytes()
+    assert all(len(word) <= 64 for word in encoder.known)
 
 
 def test_token_files_hold_every_document(spark, documents, texts, none, tmp_path):
