@@ -17,8 +17,8 @@ ID_BYTES = 4
 PROBE = "It's  Émile's 2nd\tTEST, (well-known): 12,5 % of x_y...\n\n  ﬁne 漢字 😀 \"quoted\"; O'Neil's don'T "
 #: Longer words are not remembered: in languages without spaces they are whole lines that never come again.
 LONGEST_REMEMBERED = 64
-#: Bytes that an entry of the table takes besides its word and ids.
-ENTRY_BYTES = 200
+#: Bytes that a word in the table takes with its ids, on average.
+ENTRY_BYTES = 250
 #: Latin letters and the marks behind them, which never share a token. The apostrophe is not among
 #: the marks, as it can begin a token with letters, nor is the one letter that has two in lower case.
 PLAIN_WORD = re.compile(r"""([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?"()%&$*#]*)""")
@@ -65,26 +65,27 @@ class WordEncoder:
         try:
             return b"".join(map(self.known.__getitem__, words)) + self.end
         except KeyError:
-            known = self.known
-            found = self.learn({w for w in words if w not in known})
-            return b"".join([found[w] if w in found else known[w] for w in words]) + self.end
-
-    def learn(self, new: set[str]) -> dict[str, bytes]:
-        """Encode new words, and remember the short ones."""
+            long = self.learn({w for w in words if w not in self.known}, words)
+            ids = b"".join(map(self.known.__getitem__, words)) + self.end
+            for word in long:
+                del self.known[word]
+            return ids
+
+    def learn(self, new: set[str], words: list[str]) -> list[str]:
+        """Encode the new ones among ``words``; return those that are too long to be remembered."""
         if self.size > self.remembered:
             self.known, self.stems, self.size = {"": b""}, {"": b""}, 0
-        found, whole = {}, []
+            new = set(words)
+        whole = []
         for word in new:
             if plain := PLAIN_WORD.fullmatch(word):
-                found[word] = self.letters(plain[1].lower()) + self.marks(plain[2])
+                self.known[word] = self.letters(plain[1].lower()) + self.marks(plain[2])
             else:
                 whole.append(word)
-        for word, ids in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
-            found[word] = packed(ids.ids)
-        short = {word: ids for word, ids in found.items() if len(word) <= LONGEST_REMEMBERED}
-        self.known.update(short)
-        self.size += sum(ENTRY_BYTES + len(word) + len(ids) for word, ids in short.items())
-        return found
+        for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
+            self.known[word] = packed(found.ids)
+        self.size += ENTRY_BYTES * len(new)
+        return [word for word in new if len(word) > LONGEST_REMEMBERED]
 
     def letters(self, stem: str) -> bytes:
         """Lower-case letters go to the model as they are; all else takes the tokenizer's whole way."""
