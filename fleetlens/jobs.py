@@ -388,7 +388,7 @@ def refresh_reports(spark, data_dir):
 
 
 def restate_daily_kpis(spark, data_dir):
-    return refresh.restate_daily_kpis(spark, data_dir, scratch_path(spark, "restate"))
+    return feeds.restate_daily_kpis(spark, data_dir, scratch_path(spark, "restate"))
 
 
 # --- streaming jobs: each run keeps its state and stream checkpoint in a new folder --------------

@@ -7,33 +7,11 @@ versions, so no window partition grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.latest import distinct_versions
-
-
-def type2_history(feed: DataFrame, key: str, version_col: str, value_cols: list[str]) -> DataFrame:
-    """One row per distinct version with version number, validity interval and current flag."""
-    versions = distinct_versions(feed.select(key, version_col, *value_cols), key, version_col)
-    w = Window.partitionBy(key).orderBy(version_col)
-    nxt = F.lead(version_col).over(w)
-    return versions.select(
-        key,
-        F.row_number().over(w).cast("int").alias("version"),
-        F.col(version_col).alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
-        *value_cols,
-    )
-
-
-def reservation_version_history(reservations: DataFrame) -> DataFrame:
-    return type2_history(reservations, "reservation_id", "updated_at", ["status", "rental_days", "total_amount"])
-
-
-def customer_history_scd2(customers: DataFrame) -> DataFrame:
-    return type2_history(customers, "customer_id", "updated_at", ["email", "phone", "is_vip", "is_corporate"])
+from fleetlens.operators.scd2 import Type2History
 
 
 def status_transition_counts(reservations: DataFrame) -> DataFrame:
@@ -48,20 +26,22 @@ def status_transition_counts(reservations: DataFrame) -> DataFrame:
     )
 
 
+def feed_batches(feed: DataFrame, later_months: int = 3, time_col: str = "updated_at") -> list[Column]:
+    """Filters that cut a feed by month of its send time: the earlier months together, then one for each
+    of the last ``later_months``. Only the distinct months come to the driver."""
+    month = F.trunc(F.to_date(time_col), "month")
+    months = [r[0] for r in feed.select(month.alias("m")).distinct().orderBy("m").collect()]
+    later = months[1:][-later_months:] if later_months else []
+    if not later:
+        return [F.lit(True)]
+    return [month.isNull() | (month < F.lit(later[0])), *[month == F.lit(m) for m in later]]
+
+
 def replay_history(feed: DataFrame, root: str, key: str, version_col: str, value_cols: list[str],
                    later_months: int = 3) -> DataFrame:
     """Build a type-2 history incrementally: an initial load, then one merge per later month of
     feed time. Closed versions are written once; see :class:`fleetlens.operators.scd2.Type2History`."""
-    from fleetlens.operators.scd2 import Type2History
-    from fleetlens.plans.refresh import feed_batches
-
     history = Type2History(feed.sparkSession, root, key, version_col, value_cols)
-    for i, (lo, hi) in enumerate(feed_batches(feed, later_months, version_col)):
-        day = F.to_date(version_col)
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (day >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (day < F.lit(hi))
-        history.merge(feed.filter(cond), recorded=i)
+    for i, part in enumerate(feed_batches(feed, later_months, version_col)):
+        history.merge(feed.filter(part), recorded=i)
     return history.table()

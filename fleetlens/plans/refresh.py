@@ -70,126 +70,3 @@ def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 
         rows.append((name, int(once(f"report_{name}", run).split("\n")[1])))
     return spark.createDataFrame(rows, "report_name string, rows bigint")
-
-
-# --- daily KPI restatement ----------------------------------------------------------------------
-
-STATE_BUCKETS = 64
-_STATE_COLS = ["reservation_id", "customer_id", "pickup_datetime", "rental_days", "total_amount", "status",
-               "is_vip", "is_corporate", "updated_at"]
-
-
-class DailyKpiStore:
-    """Stored current-booking state and daily KPI table, merged batch by batch.
-
-    The state holds the latest version of every booking, partitioned by a hash
-    bucket of reservation_id; a batch rewrites only the buckets its keys fall in
-    (dynamic partition overwrite). The KPI table is partitioned by date; a batch
-    rewrites only the dates whose bookings gained, lost or changed a version,
-    including the old date of a booking that moved. A date left without
-    bookings is rewritten as a zero-count tombstone that readers skip.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = STATE_BUCKETS):
-        checkpoint_root(spark)
-        self.spark = spark
-        self.root = root
-        self.buckets = buckets
-        self.state_path = os.path.join(root, "state")
-        self.kpi_path = os.path.join(root, "daily_kpis")
-
-    def _write_dynamic(self, df: DataFrame, path: str, part: str) -> None:
-        """Replace only the partitions present in ``df``."""
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy(part).parquet(path)
-        finally:
-            self.spark.conf.set(key, before)
-
-    def apply(self, batch: DataFrame) -> None:
-        """Merge one batch of feed rows."""
-        spark = self.spark
-        rows = batch.select(*_STATE_COLS).withColumn(
-            "bucket", F.pmod(F.xxhash64("reservation_id"), F.lit(self.buckets)).cast("int")
-        )
-        has_state = store.has_partitions(self.spark, self.state_path, "bucket")
-        if has_state:
-            old = spark.read.parquet(self.state_path)
-            touched_buckets = rows.select("bucket").distinct()
-            old_in = old.join(F.broadcast(touched_buckets), "bucket", "left_semi")
-            old_keys = old_in.join(rows.select("reservation_id").distinct(), "reservation_id", "left_semi")
-            old_dates = old_keys.select(F.to_date("pickup_datetime").alias("fecha"))
-            merged = latest_version(old_in.unionByName(rows), "reservation_id", "updated_at")
-        else:
-            old_dates = None
-            merged = latest_version(rows, "reservation_id", "updated_at")
-        new_dates = rows.select(F.to_date("pickup_datetime").alias("fecha"))
-        affected = new_dates if old_dates is None else new_dates.unionByName(old_dates)
-        affected = affected.distinct().checkpoint(eager=True)
-        merged = merged.checkpoint(eager=True)
-        self._write_dynamic(merged, self.state_path, "bucket")
-
-        state = spark.read.parquet(self.state_path)
-        in_dates = state.join(
-            F.broadcast(affected), F.to_date(state["pickup_datetime"]) == affected["fecha"], "left_semi"
-        )
-        sums = reports.daily_kpi_sums(in_dates)
-        zero = affected.select(
-            "fecha",
-            *[F.lit(0).cast("long").alias(c) for c in
-              ("reservas_totales", "clientes_unicos", "no_shows", "cancelaciones", "days_sum")],
-            F.lit(None).cast("decimal(22,2)").alias("amount_sum"),
-            F.lit(0).cast("long").alias("amount_n"),
-            F.lit(0).cast("long").alias("reservas_vip"),
-            F.lit(0).cast("long").alias("reservas_corp"),
-        )
-        tomb = zero.join(sums.select("fecha"), "fecha", "left_anti")
-        self._write_dynamic(sums.unionByName(tomb, allowMissingColumns=False).checkpoint(eager=True),
-                            self.kpi_path, "fecha")
-
-    def table(self) -> DataFrame:
-        """The stored daily KPIs, in the daily report's columns and rounding."""
-        sums = self.spark.read.parquet(self.kpi_path).filter(F.col("reservas_totales") > 0)
-        return reports.daily_kpis_finish(sums.select(
-            F.col("fecha").cast("date").alias("fecha"), "reservas_totales", "clientes_unicos", "no_shows",
-            "cancelaciones", "days_sum", "amount_sum", "amount_n", "reservas_vip", "reservas_corp",
-        ))
-
-
-def feed_batches(feed: DataFrame, later_months: int = 3, time_col: str = "updated_at") -> list[tuple[object, object]]:
-    """Split points of a feed by month of its send time: an initial load, then one batch per later month.
-
-    Only the distinct months are brought to the driver (one row per month)."""
-    months = [r[0] for r in feed.select(F.trunc(F.to_date(time_col), "month").alias("m"))
-              .distinct().orderBy("m").collect()]
-    if len(months) <= later_months:
-        return [(None, None)]
-    cuts = months[-later_months:]
-    bounds = [(None, cuts[0])]
-    for i, c in enumerate(cuts):
-        bounds.append((c, cuts[i + 1] if i + 1 < len(cuts) else None))
-    return bounds
-
-
-def restate_daily_kpis(spark: SparkSession, data_dir: str, root: str, later_months: int = 3) -> DataFrame:
-    """Replay the booking feed as an initial load plus monthly batches into a stored daily KPI table."""
-    feed = Sources(spark, data_dir).reservations
-    kpis = DailyKpiStore(spark, root)
-    for i, (lo, hi) in enumerate(feed_batches(feed, later_months)):
-        marker = os.path.join(root, "_progress", f"batch-{i:04d}")
-        if store.read_marker(spark, marker) is not None:
-            continue
-        day = F.to_date("updated_at")
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (day >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (day < F.lit(hi))
-        kpis.apply(feed.filter(cond))
-        store.write_marker(spark, marker, f"{lo}..{hi}")
-    return kpis.table()
-
-
-__all__ = ["refresh_reports", "restate_daily_kpis", "DailyKpiStore"]

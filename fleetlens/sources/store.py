@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    fs, root = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()] if fs.exists(root) else []
+
+
 def new_version_path(table_dir: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return os.path.join(table_dir, f"v{stamp}-{uuid.uuid4().hex[:12]}")

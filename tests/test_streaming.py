@@ -54,15 +54,15 @@ def test_no_show_alerts(spark, split_dir, tmp_path, odd_dir):
     brands = read_table(spark, split_dir, "brands")
     rows = feeds.stream_no_show_alerts(spark, split_dir, str(tmp_path), brands, max_files_per_trigger=1).collect()
     assert_same_rows(rows, duck_rows(sql.load("stream_no_show_alerts"), odd_dir))
-    log = spark.read.parquet(os.path.join(str(tmp_path), "alerts"))
+    log = feeds.raised_alerts(spark, str(tmp_path)).versions()
     assert log.count() == log.select("date", "brand_name").distinct().count()
+    assert {(r.date, r.brand_name) for r in rows} <= {(r.date, r.brand_name) for r in log.collect()}
 
 
 def test_restated_daily_kpis_equal_daily_report(spark, odd_dir, tmp_path):
     from fleetlens import jobs
-    from fleetlens.plans import refresh
 
-    restated = refresh.restate_daily_kpis(spark, odd_dir, str(tmp_path), later_months=4).collect()
+    restated = feeds.restate_daily_kpis(spark, odd_dir, str(tmp_path), later_months=4).collect()
     direct = jobs.daily_kpis(spark, odd_dir).collect()
     assert_same_rows(restated, direct)
 
