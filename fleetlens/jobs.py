@@ -359,24 +359,24 @@ def load_summary(spark, data_dir):
 
 def ingest_reservations(spark, data_dir):
     out = scratch_path(spark, "ingest")
-    ingest.ingest_reservations(spark, data_dir, out)
+    ingest.ingest_reservations(_src(spark, data_dir), out)
     return ingest.read_current(spark, out, "reservations")
 
 
 def ingest_flights(spark, data_dir):
     out = scratch_path(spark, "ingest")
-    ingest.ingest_flights(spark, data_dir, out)
+    ingest.ingest_flights(_src(spark, data_dir), out)
     return ingest.read_current(spark, out, "flights")
 
 
 def ingest_customers(spark, data_dir):
     out = scratch_path(spark, "ingest")
-    ingest.ingest_customers(spark, data_dir, out)
+    ingest.ingest_customers(_src(spark, data_dir), out)
     return ingest.read_current(spark, out, "customers")
 
 
 def load_lookup_tables(spark, data_dir):
-    return ingest.load_lookup_tables(spark, data_dir, scratch_path(spark, "lookups"))
+    return ingest.load_lookup_tables(_src(spark, data_dir), scratch_path(spark, "lookups"))
 
 
 def export_star_csv(spark, data_dir):
@@ -387,6 +387,13 @@ def refresh_reports(spark, data_dir):
     return refresh.refresh_reports(spark, data_dir, scratch_path(spark, "refresh"))
 
 
+def reports_from_curated(spark, data_dir, as_of=reports.DEFAULT_AS_OF):
+    """Load the curated tables from the feeds, then run the reports on those tables alone."""
+    sources, curated = _src(spark, data_dir), scratch_path(spark, "curated")
+    refresh.load_curated(sources, curated)
+    return refresh.reports_from_curated(spark, curated, scratch_path(spark, "reports"), as_of)
+
+
 def restate_daily_kpis(spark, data_dir):
     return feeds.restate_daily_kpis(spark, data_dir, scratch_path(spark, "restate"))
 

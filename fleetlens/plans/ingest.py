@@ -14,14 +14,14 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.latest import latest_version
 from fleetlens.operators.validate import split_valid, violation_reasons
 from fleetlens.sources import store
 from fleetlens.sources.schemas import BOOKING_STATUSES, FLIGHT_STATUSES, LOOKUPS, SCHEMAS
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import Sources
 
 BOOKING_REQUIRED = [
     "reservation_id", "brand_id", "customer_id", "category_id", "pickup_datetime", "return_datetime",
@@ -74,41 +74,42 @@ def _publish_feed(current: DataFrame, invalid: DataFrame | None, out_dir: str, n
     return IngestResult(cur_path, q_path)
 
 
-def ingest_reservations(spark: SparkSession, data_dir: str, out_dir: str) -> IngestResult:
-    feed = read_table(spark, data_dir, "reservations")
-    valid, invalid = validate_reservations(feed)
+def ingest_reservations(sources: Sources, out_dir: str) -> IngestResult:
+    valid, invalid = validate_reservations(sources.reservations)
     current = latest_version(valid, "reservation_id", "updated_at")
     return _publish_feed(current, invalid, out_dir, "reservations", "pickup_datetime", "pickup_date")
 
 
-def ingest_flights(spark: SparkSession, data_dir: str, out_dir: str) -> IngestResult:
-    feed = read_table(spark, data_dir, "flights")
-    valid, invalid = validate_flights(feed)
+def ingest_flights(sources: Sources, out_dir: str) -> IngestResult:
+    valid, invalid = validate_flights(sources.flights)
     current = latest_version(valid, "flight_id", "reported_at")
     return _publish_feed(current, invalid, out_dir, "flights", "arrival_datetime", "arrival_date")
 
 
-def ingest_customers(spark: SparkSession, data_dir: str, out_dir: str) -> IngestResult:
-    feed = read_table(spark, data_dir, "customers")
-    current = latest_version(feed, "customer_id", "updated_at")
+def ingest_customers(sources: Sources, out_dir: str) -> IngestResult:
+    current = latest_version(sources.customers, "customer_id", "updated_at")
     return _publish_feed(current, None, out_dir, "customers", None)
 
 
-def read_current(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The newest published current table, in its feed's column order."""
+def read_current(spark: SparkSession, out_dir: str, name: str, where: Column | None = None) -> DataFrame:
+    """The newest published current table, in its feed's column order.
+
+    ``where`` may also use the column that the table's folders are cut by (``pickup_date``,
+    ``arrival_date``), so that only the folders it asks for are read.
+    """
     df = store.read_latest(spark, os.path.join(out_dir, name))
     if df is None:
         raise FileNotFoundError(f"no published version of {name} under {out_dir}")
-    return df.select(*SCHEMAS[name].fieldNames())
+    return (df if where is None else df.filter(where)).select(*SCHEMAS[name].fieldNames())
 
 
 class LookupCheckError(ValueError):
     """A lookup table has a null or repeated key."""
 
 
-def check_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def check_lookups(sources: Sources) -> dict[str, DataFrame]:
     """Read the four lookup tables and fail if any key is null or repeated."""
-    tables = {name: read_table(spark, data_dir, name) for name in LOOKUPS}
+    tables = {name: sources.table(name) for name in LOOKUPS}
     problems = []
     for name, df in tables.items():
         key = df.columns[0]
@@ -123,11 +124,12 @@ def check_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return tables
 
 
-def load_lookup_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def publish_lookups(sources: Sources, out_dir: str) -> dict[str, str]:
+    """Check, then write each lookup table unchanged; returns the folder of each."""
+    return {name: store.publish(df, os.path.join(out_dir, name)) for name, df in check_lookups(sources).items()}
+
+
+def load_lookup_tables(sources: Sources, out_dir: str) -> DataFrame:
     """Check, then write each lookup table unchanged; returns (table_name, rows)."""
-    tables = check_lookups(spark, data_dir)
-    counts = []
-    for name, df in tables.items():
-        path = store.publish(df, os.path.join(out_dir, name))
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    counts = [(name, sources.spark.read.parquet(path).count()) for name, path in publish_lookups(sources, out_dir).items()]
+    return sources.spark.createDataFrame(counts, "table_name string, rows bigint")

@@ -237,6 +237,33 @@ def group_comparison(bookings: DataFrame, brands: DataFrame) -> DataFrame:
     ).orderBy(F.col("revenue_total").desc(), "brand_group")
 
 
+#: The seven reports, and the column that says how many bookings or flights a row covers (None: one each).
+REPORT_ITEMS = {
+    "daily_game_plan": None,
+    "no_show_by_brand_month": "total_reservas",
+    "pickup_peak_hours": "reservas",
+    "daily_kpis": "reservas_totales",
+    "agency_profitability": "reservas",
+    "daily_flight_flow": "vuelos_totales",
+    "group_comparison": "total_reservas",
+}
+
+
+def operational_reports(day_bookings: DataFrame, bookings: DataFrame, flights: DataFrame, customers: DataFrame,
+                        lookups: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """All seven reports over current facts; ``day_bookings`` holds at least the bookings picked up on ``as_of``."""
+    brands, agencies = lookups["brands"], lookups["agencies"]
+    return {
+        "daily_game_plan": daily_game_plan(day_bookings, brands, customers, lookups["vehicle_categories"], agencies, as_of),
+        "no_show_by_brand_month": no_show_by_brand_month(bookings, brands),
+        "pickup_peak_hours": pickup_peak_hours(bookings, brands),
+        "daily_kpis": daily_kpis(bookings),
+        "agency_profitability": agency_profitability(bookings, agencies),
+        "daily_flight_flow": daily_flight_flow(flights),
+        "group_comparison": group_comparison(bookings, brands),
+    }
+
+
 __all__ = [
     "daily_game_plan",
     "no_show_by_brand_month",
@@ -247,4 +274,6 @@ __all__ = [
     "agency_profitability",
     "daily_flight_flow",
     "group_comparison",
+    "operational_reports",
+    "REPORT_ITEMS",
 ]

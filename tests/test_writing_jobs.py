@@ -7,28 +7,77 @@ import decimal
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_rows
-from fleetlens.plans import exchange, ingest, refresh, sql
+from fleetlens.plans import exchange, ingest, refresh, reports, sql
 from fleetlens.sources import store
+from fleetlens.sources.schemas import LOOKUPS
+from fleetlens.sources.tables import Sources, read_table
 
 
 def test_refresh_resumes_without_rewriting_reports(spark, small_dir, tmp_path):
     out = str(tmp_path)
     first = sorted(refresh.refresh_reports(spark, small_dir, out).collect())
-    versions = {n: store.complete_versions(spark, os.path.join(out, "reports", n)) for n in refresh.REPORT_NAMES}
+    versions = {n: store.complete_versions(spark, os.path.join(out, "reports", n)) for n in reports.REPORT_ITEMS}
     again = sorted(refresh.refresh_reports(spark, small_dir, out).collect())
     assert first == again
-    for name in refresh.REPORT_NAMES:
+    for name in reports.REPORT_ITEMS:
         assert store.complete_versions(spark, os.path.join(out, "reports", name)) == versions[name]
         assert len(versions[name]) == 1
     assert_same_rows(first, duck_rows(sql.load("refresh_reports"), small_dir))
 
 
+def _growing_feed(spark, source_dir, folder):
+    """A copy of the tables whose feeds are folders, and a function that delivers another file of bookings."""
+    for name in ("reservations", "flights", "customers", *LOOKUPS):
+        read_table(spark, source_dir, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    def deliver():
+        new = read_table(spark, source_dir, "reservations").withColumn("reservation_id", F.col("reservation_id") + 10**12)
+        new.write.mode("append").parquet(os.path.join(folder, "reservations.parquet"))
+
+    return deliver
+
+
+def test_rows_that_arrive_during_a_refresh_wait_for_the_next(spark, small_dir, tmp_path, monkeypatch):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    deliver, publish, written = _growing_feed(spark, small_dir, feed), store.publish, []
+
+    def publish_while_rows_arrive(df, table_dir, *args, **kwargs):
+        if not written:
+            deliver()
+        written.append(table_dir)
+        return publish(df, table_dir, *args, **kwargs)
+
+    monkeypatch.setattr(store, "publish", publish_while_rows_arrive)
+    counts = refresh.refresh_reports(spark, feed, out).collect()
+    assert_same_rows(counts, duck_rows(sql.load("refresh_reports"), small_dir))
+    read = lambda: store.read_latest(spark, os.path.join(out, "reports", "daily_kpis")).agg(F.sum("reservas_totales")).first()[0]
+    before = read()
+    refresh.refresh_reports(spark, feed, out)
+    assert read() == 2 * before
+
+
+def test_reports_on_curated_tables_change_only_with_the_next_load(spark, odd_dir, tmp_path):
+    feed, curated = str(tmp_path / "feed"), str(tmp_path / "curated")
+    deliver = _growing_feed(spark, odd_dir, feed)
+    refresh.load_curated(Sources(spark, feed), curated)
+    expected = duck_rows(sql.load("reports_from_curated"), odd_dir)
+    deliver()
+    run = lambda day=reports.DEFAULT_AS_OF: refresh.reports_from_curated(spark, curated, str(tmp_path / "out"), day)
+    assert_same_rows(run().collect(), expected)
+    refresh.load_curated(Sources(spark, feed), curated)
+    doubled = {r.report_name: r["items"] for r in run().collect()}
+    assert doubled == {name: items * (1 if name == "daily_flight_flow" else 2) for name, _, items in expected}
+    empty = {r.report_name: (r.rows, r["items"]) for r in run(dt.date(1999, 1, 1)).collect()}
+    assert empty["daily_game_plan"] == (0, 0) and empty["daily_kpis"][1] == doubled["daily_kpis"]
+
+
 def test_ingest_rerun_publishes_the_same_table(spark, odd_dir, tmp_path):
     out = str(tmp_path)
-    ingest.ingest_reservations(spark, odd_dir, out)
-    ingest.ingest_reservations(spark, odd_dir, out)
+    ingest.ingest_reservations(Sources(spark, odd_dir), out)
+    ingest.ingest_reservations(Sources(spark, odd_dir), out)
     assert len(store.complete_versions(spark, os.path.join(out, "reservations"))) == 2
     rows = ingest.read_current(spark, out, "reservations").collect()
     assert_same_rows(rows, duck_rows(sql.load("ingest_reservations"), odd_dir))
