@@ -57,7 +57,6 @@ def plan_packs(histogram: dict[int, int], capacity: int) -> list[tuple[int, tupl
 def token_pieces(documents: DataFrame, key: str, text: str, tokenizer: str, end_id: int, capacity: int, keep_ids: bool) -> DataFrame:
     """Documents as token ids, cut after every ``capacity`` ids; one row for each piece."""
 
-    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, step = word_encoder(tokenizer, end_id), capacity * ID_BYTES
         for batch in batches:
@@ -71,7 +70,7 @@ def token_pieces(documents: DataFrame, key: str, text: str, tokenizer: str, end_
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[at : at + 5000], strict=True), PIECE, strict=True)], schema=PIECE)
 
     chosen = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return chosen.mapInArrow(cut, "key long, start long, length long, ids_crc32 long, doc_tokens long, ids binary")
+    return chosen.mapInArrow(frees_memory(cut, keeps=word_encoder), "key long, start long, length long, ids_crc32 long, doc_tokens long, ids binary")
 
 
 def pack_documents(

@@ -11,7 +11,6 @@ many rows as there are blocks.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Iterator
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.storage import frees_memory, stored
+from fleetlens.llm.storage import frees_memory, kept_by_worker, stored
 from fleetlens.llm.tokens import byte_signs
 
 #: A single space between other characters. Neither tokenizer lets a token reach across the place before it.
@@ -152,9 +151,9 @@ class Aligner:
         return *map(sum, counts), ";".join(groups), distinct, np.bincount(places, np.concatenate(times)).astype(np.int64)
 
 
-@functools.lru_cache(maxsize=1)
+@kept_by_worker
 def aligner(byte_level: str, pieces: str) -> Aligner:
-    """One aligner for each Python worker, kept from task to task."""
+    """One aligner for each Python worker, kept while its tasks align texts."""
     return Aligner(byte_level, pieces)
 
 
@@ -192,7 +191,7 @@ def aligned_texts(texts: DataFrame, byte_level: str, pieces: str) -> DataFrame:
                 yield batch_of(rows)
 
     rows = texts.select(F.spark_partition_id().cast("long").alias("part"), F.sha2(F.col("text").cast("binary"), 256).alias("text_key"), "copies", "text")
-    return rows.mapInArrow(frees_memory(run), columns)
+    return rows.mapInArrow(frees_memory(run, keeps=aligner), columns)
 
 
 def pair_counts(block_pairs: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ recognised by a probe text and encodes whole texts.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import struct
 
+from fleetlens.llm.storage import kept_by_worker
+
 ID_BYTES = 4
 PROBE = "It's  Émile's 2nd\tTEST, (well-known): 12,5 % of x_y...\n\n  ﬁne 漢字 😀 \"quoted\"; O'Neil's don'T "
 #: Longer words are not remembered: in languages without spaces they are whole lines that never come again.
@@ -106,9 +107,9 @@ class WordEncoder:
         return ids
 
 
-@functools.lru_cache(maxsize=1)
+@kept_by_worker
 def word_encoder(path: str, end_id: int) -> WordEncoder:
-    """One encoder for each Python worker, kept from task to task."""
+    """One encoder for each Python worker, kept while its tasks encode texts."""
     return WordEncoder(path, end_id)
 
 

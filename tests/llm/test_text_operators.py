@@ -18,8 +18,9 @@ from fleetlens.llm.packing import pack_documents, plan_packs
 from fleetlens.llm.quality import document_statistics, fit_quality, score_quality
 from fleetlens.llm.repeats import without_repeats
 from fleetlens.llm.shards import balanced_shards
+from fleetlens.llm.storage import frees_memory
 from fleetlens.llm.token_files import read_documents, sequence_at, write_token_files
-from fleetlens.llm.tokens import WordEncoder, default_tokenizer, tokenizer_file
+from fleetlens.llm.tokens import WordEncoder, default_tokenizer, tokenizer_file, word_encoder
 from pyspark.sql import functions as F
 
 ODD = [None, "", " \n ", "a", "é" * 70, "so so " * 900, "Don't STOP'S it's <|endoftext|> Σας 12,5% 😀 ok..", "tab\tcr\r\nend"]
@@ -248,3 +249,12 @@ def test_a_large_group_of_near_texts_is_compared_in_blocks(spark, monkeypatch):
                 groups = [low if g == high else g for g in groups]
     assert len(set(groups)) > 1
     assert {r.doc_id: r.group_id for r in near_documents(docs).collect()} == dict(enumerate(groups))
+
+
+def test_other_work_drops_the_word_table_of_a_worker():
+    tokenizer = default_tokenizer()
+    encoder = word_encoder(tokenizer, 2)
+    list(frees_memory(lambda batches: batches, keeps=word_encoder)(iter([])))
+    assert word_encoder(tokenizer, 2) is encoder
+    list(frees_memory(lambda batches: batches)(iter([])))
+    assert word_encoder.cache_info().currsize == 0
