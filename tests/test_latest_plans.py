@@ -17,3 +17,7 @@ def sorts_before_shuffle(df) -> bool:
 
 def test_current_bookings(spark, small_dir):
     assert not sorts_before_shuffle(current_bookings(Sources(spark, small_dir).reservations))
+
+
+def test_ingested_bookings(spark, small_dir):
+    assert not sorts_before_shuffle(ingest.current_valid_bookings(Sources(spark, small_dir).reservations))
