@@ -21,3 +21,9 @@ def test_current_bookings(spark, small_dir):
 
 def test_ingested_bookings(spark, small_dir):
     assert not sorts_before_shuffle(ingest.current_valid_bookings(Sources(spark, small_dir).reservations))
+
+
+def test_version_log(spark, small_dir, tmp_path):
+    log = VersionLog(spark, str(tmp_path), SCHEMAS["reservations"], "reservation_id", "updated_at")
+    log.add(Sources(spark, small_dir).reservations, 0)
+    assert not sorts_before_shuffle(log.latest())
