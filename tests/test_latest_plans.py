@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetlens.operators.latest import current_bookings
+from fleetlens.operators.latest import current_bookings, current_flights
 from fleetlens.plans import ingest
 from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.sources.tables import Sources
@@ -27,3 +27,7 @@ def test_version_log(spark, small_dir, tmp_path):
     log = VersionLog(spark, str(tmp_path), SCHEMAS["reservations"], "reservation_id", "updated_at")
     log.add(Sources(spark, small_dir).reservations, 0)
     assert not sorts_before_shuffle(log.latest())
+
+
+def test_current_flights(spark, small_dir):
+    assert not sorts_before_shuffle(current_flights(Sources(spark, small_dir).flights))
