@@ -31,3 +31,7 @@ def test_version_log(spark, small_dir, tmp_path):
 
 def test_current_flights(spark, small_dir):
     assert not sorts_before_shuffle(current_flights(Sources(spark, small_dir).flights))
+
+
+def test_ingested_flights(spark, small_dir):
+    assert not sorts_before_shuffle(ingest.current_valid_flights(Sources(spark, small_dir).flights))
