@@ -42,58 +42,54 @@ class Type2History:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
-    def _closed_latest(self) -> DataFrame | None:
+    def _closed_latest(self, keys: DataFrame | None = None) -> DataFrame | None:
+        """The newest record of each closed interval; only those of ``keys`` if given."""
         if not store.has_partitions(self.spark, self.closed_path, "_bucket"):
             return None
         closed = self.spark.read.parquet(self.closed_path)
+        if keys is not None:
+            closed = closed.join(keys, self.key, "left_semi")
         w = Window.partitionBy(self.key, "valid_from").orderBy(F.col("recorded").desc())
-        return closed.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+        return closed.repartition(self.key).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+    def _chain(self, versions: DataFrame) -> DataFrame:
+        """Each distinct version with the time of the next one of its key; both windows use one shuffle and one sort."""
+        k = self.key
+        same = Window.partitionBy(k, "valid_from").orderBy("valid_from")
+        rows = versions.repartition(k).withColumn("_r", F.row_number().over(same)).filter(F.col("_r") == 1).drop("_r")
+        rows = rows.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(k).orderBy("valid_from")))
+        return rows.withColumn("_bucket", self._bucket()).checkpoint(eager=True)
 
     def merge(self, rows: DataFrame, recorded: int) -> None:
         k, cols = self.key, self.values
-        new = (
-            rows.select(k, F.col(self.version_col).alias("valid_from"), *cols)
-            .dropDuplicates([k, "valid_from"])
-            .withColumn("_bucket", self._bucket())
-        )
-        first_new = new.groupBy(k).agg(F.min("valid_from").alias("_first_new")).checkpoint(eager=True)
-        buckets = first_new.select(self._bucket().alias("_bucket")).distinct()
-        keys = first_new.select(k)
-        parts = [new.select(k, "valid_from", *cols)]
-        open_rows = None
+        chain = rows.select(k, F.col(self.version_col).alias("valid_from"), *cols)
+        open_rows = tail_closed = None
         if store.has_partitions(self.spark, self.open_path, "_bucket"):
+            first_new = chain.groupBy(k).agg(F.min("valid_from").alias("_first_new")).checkpoint(eager=True)
+            buckets = first_new.select(self._bucket().alias("_bucket")).distinct()
+            keys = first_new.select(k)
             open_rows = self.spark.read.parquet(self.open_path).join(F.broadcast(buckets), "_bucket", "left_semi")
-            parts.append(open_rows.join(keys, k, "left_semi").select(k, "valid_from", *cols))
-        closed = self._closed_latest()
-        tail_closed = None
-        if closed is not None:
-            tail_closed = (
-                closed.join(F.broadcast(buckets), "_bucket", "left_semi")
-                .join(first_new, k)
-                .filter(F.col("valid_to") > F.col("_first_new"))
-                .drop("_first_new")
-            )
-            parts.append(tail_closed.select(k, "valid_from", *cols))
-        chain = parts[0]
-        for p in parts[1:]:
-            chain = chain.unionByName(p)
-        chain = chain.dropDuplicates([k, "valid_from"])
-        chain = chain.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(k).orderBy("valid_from")))
-        chain = chain.withColumn("_bucket", self._bucket()).checkpoint(eager=True)
+            chain = chain.unionByName(open_rows.join(keys, k, "left_semi").select(k, "valid_from", *cols))
+            closed = self._closed_latest(keys)
+            if closed is not None:
+                tail_closed = closed.join(first_new, k).filter(F.col("valid_to") > F.col("_first_new"))
+                chain = chain.unionByName(tail_closed.select(k, "valid_from", *cols))
+        chain = self._chain(chain)
 
         closed_now = chain.filter(F.col("valid_to").isNotNull())
         if tail_closed is not None:
             closed_now = closed_now.join(
                 tail_closed.select(k, "valid_from", "valid_to"), [k, "valid_from", "valid_to"], "left_anti"
             )
-        (closed_now.withColumn("recorded", F.lit(int(recorded)).cast("long"))
+        # Few files per bucket, whatever the number of tasks.
+        (closed_now.withColumn("recorded", F.lit(int(recorded)).cast("long")).hint("rebalance", "_bucket")
          .write.mode("append").partitionBy("_bucket").parquet(self.closed_path))
 
         open_now = chain.filter(F.col("valid_to").isNull()).drop("valid_to")
         if open_rows is not None:
             kept = open_rows.join(keys, k, "left_anti")
-            open_now = kept.unionByName(open_now.select(*kept.columns))
-        overwrite_partitions(open_now.checkpoint(eager=True), self.open_path, "_bucket")
+            open_now = kept.unionByName(open_now.select(*kept.columns)).checkpoint(eager=True)
+        overwrite_partitions(open_now.hint("rebalance", "_bucket"), self.open_path, "_bucket")
 
     def table(self) -> DataFrame:
         """Every version with its number, validity interval and current flag."""
