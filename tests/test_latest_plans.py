@@ -1,7 +1,14 @@
-"""Picking the latest version deals rows out by key before it sorts them, so no task sorts all it has read."""
+"""Picking the latest version deals rows out by key before it sorts them, so no task sorts all it has read.
+
+Large tables go to more partitions, so what a task sorts does not grow with the table.
+"""
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import functions as F
+
 from fleetlens.operators.latest import current_bookings, current_flights
 from fleetlens.plans import ingest
 from fleetlens.sources.schemas import SCHEMAS
@@ -15,6 +22,22 @@ def sorts_before_shuffle(df) -> bool:
     return "Sort" in plan.partition("Exchange hashpartitioning")[2]
 
 
+MANY_ROWS = 100_000_000
+
+
+def many_rows(spark, name: str):
+    """A feed of ``MANY_ROWS`` rows that is planned but never read."""
+    row = F.col("id")
+    value = {"timestamp_ntz": F.lit("2026-01-01 00:00:00").cast("timestamp_ntz"), "boolean": row % 2 == 0}
+    fields = [(f.name, f.dataType.simpleString()) for f in SCHEMAS[name]]
+    return spark.range(MANY_ROWS).select(*[value.get(kind, row.cast(kind)).alias(column) for column, kind in fields])
+
+
+def partitions(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return int(re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)[1])
+
+
 def test_current_bookings(spark, small_dir):
     assert not sorts_before_shuffle(current_bookings(Sources(spark, small_dir).reservations))
 
@@ -35,3 +58,7 @@ def test_current_flights(spark, small_dir):
 
 def test_ingested_flights(spark, small_dir):
     assert not sorts_before_shuffle(ingest.current_valid_flights(Sources(spark, small_dir).flights))
+
+
+def test_ingested_bookings_of_a_large_feed(spark):
+    assert MANY_ROWS / partitions(ingest.current_valid_bookings(many_rows(spark, "reservations"))) < 500_000
