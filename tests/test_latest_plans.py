@@ -9,6 +9,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from fleetlens.operators import latest
 from fleetlens.operators.latest import current_bookings, current_flights
 from fleetlens.plans import ingest
 from fleetlens.sources.schemas import SCHEMAS
@@ -62,3 +63,12 @@ def test_ingested_flights(spark, small_dir):
 
 def test_ingested_bookings_of_a_large_feed(spark):
     assert MANY_ROWS / partitions(ingest.current_valid_bookings(many_rows(spark, "reservations"))) < 500_000
+
+
+def test_large_version_log(spark, small_dir, tmp_path, monkeypatch):
+    log = VersionLog(spark, str(tmp_path), SCHEMAS["reservations"], "reservation_id", "updated_at")
+    log.add(Sources(spark, small_dir).reservations, 0)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions(log.latest()) == usual
+    monkeypatch.setattr(latest, "PARTITION_BYTES", 1000)
+    assert partitions(log.latest()) > usual
