@@ -72,3 +72,7 @@ def test_large_version_log(spark, small_dir, tmp_path, monkeypatch):
     assert partitions(log.latest()) == usual
     monkeypatch.setattr(latest, "PARTITION_BYTES", 1000)
     assert partitions(log.latest()) > usual
+
+
+def test_current_bookings_of_a_large_feed(spark):
+    assert MANY_ROWS / partitions(current_bookings(many_rows(spark, "reservations"))) < 500_000
