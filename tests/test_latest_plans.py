@@ -76,3 +76,7 @@ def test_large_version_log(spark, small_dir, tmp_path, monkeypatch):
 
 def test_current_bookings_of_a_large_feed(spark):
     assert MANY_ROWS / partitions(current_bookings(many_rows(spark, "reservations"))) < 500_000
+
+
+def test_ingested_flights_of_a_large_feed(spark):
+    assert MANY_ROWS / partitions(ingest.current_valid_flights(many_rows(spark, "flights"))) < 500_000
