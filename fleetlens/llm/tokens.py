@@ -8,6 +8,7 @@ recognised by a probe text and encodes whole texts.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import struct
@@ -36,13 +37,19 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def oldest(table: dict[str, bytes], most: int) -> dict[str, bytes]:
+    """The ``most`` entries of ``table`` that were added first."""
+    return dict(itertools.islice(table.items(), most))
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, ended by ``end_id``.
 
-    The table of words takes ``remembered`` bytes at most and starts anew beyond that.
+    The table of words takes about ``remembered`` bytes at most. Beyond that, the words met first
+    stay in one half of it: they are the frequent ones, while most others never come again.
     """
 
-    def __init__(self, path: str, end_id: int, remembered: int = 256 << 20) -> None:
+    def __init__(self, path: str, end_id: int, remembered: int = 64 << 20) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
@@ -75,8 +82,10 @@ class WordEncoder:
     def learn(self, new: set[str], words: list[str]) -> list[str]:
         """Encode the new ones among ``words``; return those that are too long to be remembered."""
         if self.size > self.remembered:
-            self.known, self.stems, self.size = {"": b""}, {"": b""}, 0
-            new = set(words)
+            half = self.remembered // ENTRY_BYTES // 2
+            self.known, self.stems = oldest(self.known, half), oldest(self.stems, half)
+            self.size = ENTRY_BYTES * len(self.known)
+            new = {w for w in words if w not in self.known}
         whole = []
         for word in new:
             if plain := PLAIN_WORD.fullmatch(word):

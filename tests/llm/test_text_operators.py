@@ -148,6 +148,14 @@ def test_encoder_gives_the_ids_of_the_whole_text(texts, name):
     assert all(len(word) <= 64 for word in encoder.known)
 
 
+def test_full_word_table_keeps_the_words_met_first():
+    encoder = WordEncoder(default_tokenizer(), end_id=2, remembered=100_000)
+    for text in ("often met", " ".join(f"word{i}" for i in range(5000)), "another"):
+        encoder.encode(text)
+    assert {"often", "met", "another"} <= encoder.known.keys()
+    assert len(encoder.known) < 250
+
+
 def test_token_files_hold_every_document(spark, documents, texts, none, tmp_path):
     encoder, start, expected = WordEncoder(default_tokenizer(), end_id=2), 0, []
     for i, text in enumerate(texts):
