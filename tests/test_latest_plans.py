@@ -80,3 +80,14 @@ def test_current_bookings_of_a_large_feed(spark):
 
 def test_ingested_flights_of_a_large_feed(spark):
     assert MANY_ROWS / partitions(ingest.current_valid_flights(many_rows(spark, "flights"))) < 500_000
+
+
+def test_empty_version_log(spark, tmp_path):
+    log = VersionLog(spark, str(tmp_path), SCHEMAS["reservations"], "reservation_id", "updated_at")
+    assert log.latest().collect() == []
+
+
+def test_latest_of_rows_without_a_known_size(spark):
+    versions = spark.createDataFrame([(1, 10, "a"), (1, 11, "b"), (2, 5, "c")], "k int, v int, name string")
+    assert sorted(latest.latest_version(versions, "k", "v").collect()) == [(1, 11, "b"), (2, 5, "c")]
+    assert sorted(latest.latest_version(versions.select("k", "v"), "k", "v").collect()) == [(1, 11), (2, 5)]
