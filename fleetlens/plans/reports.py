@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.dates import clock_hhmm, month_label
 from fleetlens.functions.numeric import mean_money, ratio, round_money
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.latest import partitions_needed
 from fleetlens.operators.ranking import number_rows
 
 DEFAULT_AS_OF = dt.date(2026, 6, 25)
@@ -138,8 +139,16 @@ def daily_kpis(bookings: DataFrame) -> DataFrame:
 
 
 def daily_kpi_sums(bookings: DataFrame) -> DataFrame:
-    """Per pickup date, the counts and exact sums the daily KPIs are computed from."""
-    return bookings.groupBy(F.to_date("pickup_datetime").alias("fecha")).agg(
+    """Per pickup date, the counts and exact sums the daily KPIs are computed from.
+
+    Counting customers takes a row per date and customer, nearly as many as there are bookings, so large
+    tables are dealt out by both to partitions that do not grow with the table.
+    """
+    dated = bookings.withColumn("fecha", F.to_date("pickup_datetime"))
+    needed = partitions_needed(bookings, spread=4)
+    if needed:
+        dated = dated.repartition(needed, "fecha", "customer_id")
+    return dated.groupBy("fecha").agg(
         F.count(F.lit(1)).alias("reservas_totales"),
         F.count_distinct("customer_id").alias("clientes_unicos"),
         F.count_if(_is("status", NO_SHOW)).alias("no_shows"),

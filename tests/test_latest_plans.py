@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import latest
 from fleetlens.operators.latest import current_bookings, current_flights
-from fleetlens.plans import ingest
+from fleetlens.plans import ingest, reports
 from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.sources.tables import Sources
 from fleetlens.sources.version_log import VersionLog
@@ -91,3 +91,33 @@ def test_latest_of_rows_without_a_known_size(spark):
     versions = spark.createDataFrame([(1, 10, "a"), (1, 11, "b"), (2, 5, "c")], "k int, v int, name string")
     assert sorted(latest.latest_version(versions, "k", "v").collect()) == [(1, 11, "b"), (2, 5, "c")]
     assert sorted(latest.latest_version(versions.select("k", "v"), "k", "v").collect()) == [(1, 11), (2, 5)]
+
+
+def partitions_by_customer(df) -> list[int]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\([^()]*customer_id#\d+L?, (\d+)\)", plan)]
+
+
+def bookings_of_many_days(spark, rows: int):
+    """Made-up bookings on five days, by six customers and by nobody known."""
+    row = F.col("id")
+    return spark.range(rows).select(
+        F.when(row % 7 > 0, row % 7).alias("customer_id"),
+        F.timestamp_seconds(row % 5 * 86400).cast("timestamp_ntz").alias("pickup_datetime"),
+        F.lit("no_show").alias("status"), F.lit(2).alias("rental_days"), row.cast("decimal(12,2)").alias("total_amount"),
+        (row % 2 == 0).alias("is_vip"), (row % 3 == 0).alias("is_corporate"))
+
+
+def test_daily_kpis_of_a_large_table(spark):
+    dealt_out = partitions_by_customer(reports.daily_kpi_sums(bookings_of_many_days(spark, MANY_ROWS)))
+    assert len(dealt_out) == 1 and MANY_ROWS / dealt_out[0] < 500_000
+
+
+def test_daily_kpis_do_not_depend_on_partitions(spark, monkeypatch):
+    bookings = bookings_of_many_days(spark, 3500)
+    usual = reports.daily_kpis(bookings)
+    monkeypatch.setattr(latest, "PARTITION_BYTES", 10_000)
+    many = reports.daily_kpis(bookings)
+    assert partitions_by_customer(many) > partitions_by_customer(usual)
+    assert many.collect() == usual.collect()
+    assert [(r.reservas_totales, r.clientes_unicos) for r in many.collect()] == [(700, 6)] * 5
