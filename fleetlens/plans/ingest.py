Report refresh (refresh_reports): build the snapshot from the ingested tables

Symptom: The refresh read the booking and flight feeds three times and sorted all their versions twice: once to ingest them, once more for the snapshot behind the reports.
Evidence: On 0.10 GB the refresh read 26,501,597 rows and shuffled 777 MB; 259 MB of that was the second pass over all booking versions.
Fix: The snapshot now takes the ingested rows as they are and looks for a later version only among keys that have quarantined rows.
Effect: at 1 GB of input CPU 1288 -> 1067 s, shuffle 7.79 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.35 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4670 -> 3623 s, shuffle 46.58 -> 28.99 GB, spill 0.00 -> 0.00 GB, read 22.77 -> 19.92 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1272 -> 1143 s, shuffle 7.70 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.34 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -12,6 +12,7 @@ partitions.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,6 +104,17 @@ def read_current(spark: SparkSession, out_dir: str, name: str, where: Column | N
     return (df if where is None else df.filter(where)).select(*SCHEMAS[name].fieldNames())
 
 
+def with_quarantined(valid: DataFrame, quarantined: DataFrame, key: str, latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The latest version of every key of a feed, from its ingested table and its quarantine.
+
+    Only a key with a quarantined version can have another latest version than its valid one. The
+    versions of those keys go through ``latest``; all other rows are taken as they were ingested.
+    """
+    doubtful = quarantined.select(key).distinct()
+    versions = valid.join(doubtful, key, "left_semi").unionByName(quarantined)
+    return valid.join(doubtful, key, "left_anti").unionByName(latest(versions))
+
+
 class LookupCheckError(ValueError):
     """A lookup table has a null or repeated key."""
 

@@ -6,6 +6,7 @@ new version is complete, and a stopped run can be started again.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import json
 import os
@@ -18,7 +19,7 @@ from fleetlens.operators.latest import current_bookings, current_flights
 from fleetlens.plans import ingest
 from fleetlens.plans.reports import DEFAULT_AS_OF, REPORT_ITEMS, operational_reports
 from fleetlens.sources import store
-from fleetlens.sources.schemas import LOOKUPS
+from fleetlens.sources.schemas import LOOKUPS, SCHEMAS
 from fleetlens.sources.tables import Sources, table_path
 
 
@@ -44,15 +45,22 @@ def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.
             store.write_marker(spark, marker, done)
         return done
 
-    once("ingest_reservations", lambda: ingest.ingest_reservations(sources, out_dir).current_path)
-    once("ingest_flights", lambda: ingest.ingest_flights(sources, out_dir).current_path)
+    def ingested(name: str, run) -> list[DataFrame]:
+        """The valid current rows of a feed, and its quarantine."""
+        paths = json.loads(once(f"ingested_{name}", lambda: json.dumps(dataclasses.astuple(run(sources, out_dir)))))
+        return [spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].fieldNames()) for path in paths]
+
+    booking_tables = ingested("reservations", ingest.ingest_reservations)
+    flight_tables = ingested("flights", ingest.ingest_flights)
     customers = once("ingest_customers", lambda: ingest.ingest_customers(sources, out_dir).current_path)
     lookups = json.loads(once("load_lookup_tables", lambda: json.dumps(ingest.publish_lookups(sources, out_dir))))
     once("calendar", lambda: store.publish(build_calendar(spark), os.path.join(out_dir, "calendar")))
     # The reports cover all current facts, also those that ingestion keeps apart as invalid.
     facts = os.path.join(out_dir, "_snapshot")
-    bookings = once("bookings", lambda: store.publish(current_bookings(sources.reservations), os.path.join(facts, "reservations")))
-    flights = once("flights", lambda: store.publish(current_flights(sources.flights), os.path.join(facts, "flights")))
+    bookings = once("bookings", lambda: store.publish(
+        ingest.with_quarantined(*booking_tables, "reservation_id", current_bookings), os.path.join(facts, "reservations")))
+    flights = once("flights", lambda: store.publish(
+        ingest.with_quarantined(*flight_tables, "flight_id", current_flights), os.path.join(facts, "flights")))
 
     read = spark.read.parquet
     frames = operational_reports(read(bookings), read(bookings), read(flights), read(customers),

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_rows
+from fleetlens.operators.latest import current_bookings
 from fleetlens.plans import exchange, ingest, refresh, reports, sql
 from fleetlens.sources import store
-from fleetlens.sources.schemas import LOOKUPS
+from fleetlens.sources.schemas import LOOKUPS, SCHEMAS
 from fleetlens.sources.tables import Sources, read_table
 
 
@@ -59,6 +60,45 @@ def test_rows_that_arrive_during_a_refresh_wait_for_the_next(spark, small_dir, t
     assert read() == 2 * before
 
 
+def test_refresh_reads_each_feed_only_to_ingest_it(spark, small_dir, tmp_path, monkeypatch):
+    publish, readers = store.publish, []
+
+    def publish_and_note(df, table_dir, *args, **kwargs):
+        readers.extend(os.path.basename(table_dir) for f in df.inputFiles() if f.endswith(("/reservations.parquet", "/flights.parquet")))
+        return publish(df, table_dir, *args, **kwargs)
+
+    monkeypatch.setattr(store, "publish", publish_and_note)
+    refresh.refresh_reports(spark, small_dir, str(tmp_path))
+    assert sorted(readers) == ["flights", "flights_quarantine", "reservations", "reservations_quarantine"]
+
+
+def _made_up_bookings(spark, versions):
+    """Bookings made up for the tests; each is (reservation_id, hour of updated_at, rental_days), 9 days being invalid."""
+    day, known = dt.datetime(2026, 3, 1), SCHEMAS["reservations"]
+    full = {**dict.fromkeys(known.fieldNames()), "brand_id": 1, "customer_id": 1, "category_id": 1, "pickup_datetime": day,
+            "return_datetime": day, "daily_rate_applied": decimal.Decimal(1), "status": "activa", "created_at": day}
+    rows = [full | {"reservation_id": key, "updated_at": None if hour is None else day.replace(hour=hour), "rental_days": days}
+            for key, hour, days in versions]
+    return spark.createDataFrame([tuple(r[c] for c in known.fieldNames()) for r in rows], known)
+
+
+@pytest.mark.parametrize("versions", [
+    [(1, 1, 2), (1, 2, 3), (2, 1, 2), (2, 2, 9), (3, 1, 9), (3, 2, 2), (3, 2, 2), (4, 1, 9), (4, 2, 9), (4, 2, 9), (5, 1, 2), (5, None, 3),
+     (6, None, 3), (None, 1, 2), (None, 2, 3), (7, 1, 2), (7, 2, None)],
+    [(1, 1, 2), (1, 2, 3), (2, 1, 2)],
+    [(1, 1, 9), (1, 2, 9)],
+    [],
+], ids=["mixed", "all valid", "none valid", "empty"])
+def test_refresh_covers_the_latest_version_of_every_booking(spark, small_dir, tmp_path, versions):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    for name in ("flights", "customers", *LOOKUPS):
+        read_table(spark, small_dir, name).write.parquet(os.path.join(feed, f"{name}.parquet"))
+    _made_up_bookings(spark, versions).write.parquet(os.path.join(feed, "reservations.parquet"))
+    refresh.refresh_reports(spark, feed, out)
+    found = store.read_latest(spark, os.path.join(out, "_snapshot", "reservations"))
+    assert_same_rows(found.collect(), current_bookings(read_table(spark, feed, "reservations")).collect())
+
+
 def test_reports_on_curated_tables_change_only_with_the_next_load(spark, odd_dir, tmp_path):
     feed, curated = str(tmp_path / "feed"), str(tmp_path / "curated")
     deliver = _growing_feed(spark, odd_dir, feed)
