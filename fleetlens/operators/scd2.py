Version history (reservation_version_history): merge without reading closed versions

Symptom: Every merge into a type-2 history read its batch twice, read and sorted all closed versions twice and stored the open table twice.
Evidence: An initial load and three small merges of 0.09 GB read 62,274,595 rows and shuffled 783 MB.
Fix: A merge reads its batch once, reads closed versions only for keys with late rows, and sends few changed keys to the open table instead of shuffling it. Reading the whole history takes one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1178 -> 945 s, shuffle 7.87 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 3.87 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4640 -> 3912 s, shuffle 47.30 -> 36.64 GB, spill 0.00 -> 0.21 GB, read 43.76 -> 23.47 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 906 MB; with hot keys, at 1 GB of input CPU 1176 -> 860 s, shuffle 7.87 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 3.87 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,11 +10,12 @@ Layout under the store folder (both partitioned by a hash bucket of the key):
 * ``open/``: the current version of every key; a merge rewrites only the
   buckets of the keys it touches.
 
-A merge reads only the touched keys' open versions and those closed intervals
-that end after the key's earliest incoming version, rebuilds that tail of the
-chain, appends what changed and replaces the touched open buckets. Replaying a
-merge adds nothing new (unchanged intervals are filtered out), so a rerun after
-a stop is safe.
+A merge reads its batch once, rebuilds the touched keys' chains from their open
+versions on, appends what changed and replaces the touched open buckets. Closed
+versions are read only for keys with a version older than their open one, and
+then only the intervals that end after it. Replaying a merge changes nothing:
+unchanged intervals are filtered out, and of an interval that a stopped merge
+had already appended, readers keep one record. So a rerun after a stop is safe.
 """
 
 from __future__ import annotations
@@ -24,11 +25,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.session import checkpoint_root
 from fleetlens.sources import store
 from fleetlens.sources.store import overwrite_partitions
 
 BUCKETS = 64
+# Keys of a merge up to this number go to every task, about as much as Spark broadcasts by itself.
+BROADCAST_KEYS = 100_000
 
 
 class Type2History:
@@ -42,13 +46,9 @@ class Type2History:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
-    def _closed_latest(self, keys: DataFrame | None = None) -> DataFrame | None:
-        """The newest record of each closed interval; only those of ``keys`` if given."""
-        if not store.has_partitions(self.spark, self.closed_path, "_bucket"):
-            return None
-        closed = self.spark.read.parquet(self.closed_path)
-        if keys is not None:
-            closed = closed.join(keys, self.key, "left_semi")
+    def _closed_latest(self, keys: DataFrame) -> DataFrame:
+        """The newest record of each closed interval of ``keys``."""
+        closed = self.spark.read.parquet(self.closed_path).join(keys, self.key, "left_semi")
         w = Window.partitionBy(self.key, "valid_from").orderBy(F.col("recorded").desc())
         return closed.repartition(self.key).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
@@ -63,16 +63,19 @@ class Type2History:
     def merge(self, rows: DataFrame, recorded: int) -> None:
         k, cols = self.key, self.values
         chain = rows.select(k, F.col(self.version_col).alias("valid_from"), *cols)
-        open_rows = tail_closed = None
+        kept = tail_closed = None
         if store.has_partitions(self.spark, self.open_path, "_bucket"):
-            first_new = chain.groupBy(k).agg(F.min("valid_from").alias("_first_new")).checkpoint(eager=True)
-            buckets = first_new.select(self._bucket().alias("_bucket")).distinct()
-            keys = first_new.select(k)
-            open_rows = self.spark.read.parquet(self.open_path).join(F.broadcast(buckets), "_bucket", "left_semi")
-            chain = chain.unionByName(open_rows.join(keys, k, "left_semi").select(k, "valid_from", *cols))
-            closed = self._closed_latest(keys)
-            if closed is not None:
-                tail_closed = closed.join(first_new, k).filter(F.col("valid_to") > F.col("_first_new"))
+            chain = chain.checkpoint(eager=True)
+            buckets = [r[0] for r in chain.select(self._bucket()).distinct().collect()]
+            open_rows = self.spark.read.parquet(self.open_path).filter(F.col("_bucket").isin(buckets))
+            first_new = chain.groupBy(k).agg(F.min("valid_from").alias("_first_new"))
+            touched = open_rows.join(broadcast_if_small(first_new, BROADCAST_KEYS), k).checkpoint(eager=True)
+            kept = open_rows.join(broadcast_if_small(touched.select(k), BROADCAST_KEYS), k, "left_anti")
+            chain = chain.unionByName(touched.select(k, "valid_from", *cols))
+            # No closed interval of a key ends after its open version begins.
+            late = touched.filter(F.col("_first_new") < F.col("valid_from")).select(k, "_first_new")
+            if not late.isEmpty() and store.has_partitions(self.spark, self.closed_path, "_bucket"):
+                tail_closed = self._closed_latest(late).join(late, k).filter(F.col("valid_to") > F.col("_first_new"))
                 chain = chain.unionByName(tail_closed.select(k, "valid_from", *cols))
         chain = self._chain(chain)
 
@@ -86,22 +89,22 @@ class Type2History:
          .write.mode("append").partitionBy("_bucket").parquet(self.closed_path))
 
         open_now = chain.filter(F.col("valid_to").isNull()).drop("valid_to")
-        if open_rows is not None:
-            kept = open_rows.join(keys, k, "left_anti")
-            open_now = kept.unionByName(open_now.select(*kept.columns)).checkpoint(eager=True)
+        if kept is not None:
+            open_now = kept.unionByName(open_now.select(*kept.columns))
+        # The buckets that are read here are replaced only after every task has finished.
         overwrite_partitions(open_now.hint("rebalance", "_bucket"), self.open_path, "_bucket")
 
     def table(self) -> DataFrame:
         """Every version with its number, validity interval and current flag."""
         k, cols = self.key, self.values
         current = self.spark.read.parquet(self.open_path)
-        open_rows = current.select(
-            k, "valid_from", F.lit(None).cast(current.schema["valid_from"].dataType).alias("valid_to"), *cols
-        )
-        closed = self._closed_latest()
-        rows = open_rows if closed is None else closed.select(k, "valid_from", "valid_to", *cols).unionByName(open_rows)
+        no_end = F.lit(None).cast(current.schema["valid_from"].dataType)
+        rows = current.select(k, "valid_from", no_end.alias("valid_to"), F.lit(None).cast("long").alias("recorded"), *cols)
+        if store.has_partitions(self.spark, self.closed_path, "_bucket"):
+            rows = rows.unionByName(self.spark.read.parquet(self.closed_path).select(*rows.columns))
+        # Both windows use one shuffle and one sort.
+        rows = rows.withColumn("is_current", F.col("valid_to").isNull()).repartition(k)
+        newest = Window.partitionBy(k, "valid_from", "is_current").orderBy(F.col("recorded").desc())
+        rows = rows.withColumn("_r", F.row_number().over(newest)).filter(F.col("is_current") | (F.col("_r") == 1))
         w = Window.partitionBy(k).orderBy("valid_from")
-        return rows.select(
-            k, F.row_number().over(w).cast("int").alias("version"), "valid_from", "valid_to",
-            F.col("valid_to").isNull().alias("is_current"), *cols,
-        )
+        return rows.select(k, F.row_number().over(w).cast("int").alias("version"), "valid_from", "valid_to", "is_current", *cols)
