Daily KPI restatement (restate_daily_kpis): log one version per booking and day

Symptom: Every restatement read and sorted all versions that the log holds, though most only repeat an earlier version of the same booking on the same day.
Evidence: On 0.09 GB a first load and three small batches read 62,860,864 rows and shuffled 634 MB; the log held 4.18 million versions of 2 million bookings.
Fix: Of each batch, the log takes the latest version per booking and pickup day. It still knows every day that a booking was on, so moved bookings are restated as before. The arrivals, alerts and revenue streams share this log.
Effect: at 1 GB of input CPU 935 -> 794 s, shuffle 6.44 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 5.02 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 466 -> 520 MB; at 6 GB of input CPU 4096 -> 2952 s, shuffle 41.84 -> 30.92 GB, spill 0.00 -> 0.00 GB, read 41.45 -> 30.73 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 889 -> 874 s, shuffle 6.32 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 4.96 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 461 -> 478 MB.

@@ -103,9 +103,13 @@ class LatestTotals:
         self.stored = VersionLog(spark, os.path.join(root, "totals"), stored, groups, "_batch")
 
     def apply(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add one batch of feed rows; returns the restated groups. One left without a key has null totals."""
+        """Add one batch of feed rows; returns the restated groups. One left without a key has null totals.
+
+        Later batches only ask for the latest version of a key and for the groups that it was in, so the log
+        takes one version per key and group.
+        """
         first = self.feed.is_new(batch_id)
-        self.feed.add(rows, batch_id)
+        self.feed.add(latest_version(rows, [self.key, *self.groups], self.feed.version_col), batch_id)
         restated = self._filled(self.feed.latest(batch_id)) if first else self._restate(batch_id)
         self.stored.add(restated.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
         return self.stored.batch(batch_id)

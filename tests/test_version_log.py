@@ -95,6 +95,17 @@ def test_a_batch_restates_only_the_days_it_touches(spark, tmp_path):
     assert {tuple(r) for r in moved.collect()} == {("mon", None, None), ("tue", 2, 12)}
 
 
+def test_log_takes_one_version_per_key_and_day(spark, tmp_path):
+    days = LatestTotals(spark, str(tmp_path), SCHEMA, "id", "sent", ["day"], _day_totals)
+    versions = [(1, 1, "mon", 5), (1, 2, "mon", 6), (1, 2, "mon", 6), (1, 3, "tue", 7), (1, 4, "tue", 8), (2, None, None, 1), (2, 1, None, 2), (None, 1, "mon", 3)]
+    days.apply(spark.createDataFrame(versions, SCHEMA), 0)
+    assert {tuple(r) for r in days.feed.versions().collect()} == {(1, 2, "mon", 6), (1, 4, "tue", 8), (2, 1, None, 2), (None, 1, "mon", 3)}
+    assert days.feed.versions().count() == 4
+    assert {tuple(r) for r in days.table().collect()} == {("tue", 1, 8), (None, 1, 2), ("mon", 1, 3)}
+    restated = days.apply(spark.createDataFrame([(1, 5, "wed", 9)], SCHEMA), 1)
+    assert {r.day for r in restated.collect()} == {"mon", "tue", "wed"}
+
+
 def test_log_without_batches_is_empty(spark, tmp_path):
     assert VersionLog(spark, str(tmp_path / "none"), SCHEMA, "id", "sent").latest().count() == 0
 
