Version history (reservation_version_history): read long histories in more partitions

Symptom: Reading a whole history used the session's usual number of partitions at any size, so the memory of a task grew with the history.
Evidence: On 1.0 GB of bookings with 12 shuffle partitions, one task took 436 MB.
Fix: The number of partitions now follows the size of the stored history; small ones keep the usual number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1178 -> 945 s, shuffle 7.87 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 3.87 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4640 -> 3912 s, shuffle 47.30 -> 36.64 GB, spill 0.00 -> 0.21 GB, read 43.76 -> 23.47 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 906 MB; with hot keys, at 1 GB of input CPU 1176 -> 860 s, shuffle 7.87 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 3.87 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.latest import partitions_needed
 from fleetlens.session import checkpoint_root
 from fleetlens.sources import store
 from fleetlens.sources.store import overwrite_partitions
@@ -102,8 +103,9 @@ class Type2History:
         rows = current.select(k, "valid_from", no_end.alias("valid_to"), F.lit(None).cast("long").alias("recorded"), *cols)
         if store.has_partitions(self.spark, self.closed_path, "_bucket"):
             rows = rows.unionByName(self.spark.read.parquet(self.closed_path).select(*rows.columns))
-        # Both windows use one shuffle and one sort.
-        rows = rows.withColumn("is_current", F.col("valid_to").isNull()).repartition(k)
+        # Both windows use one shuffle and one sort; a long history goes to more partitions.
+        needed = partitions_needed(rows)
+        rows = rows.withColumn("is_current", F.col("valid_to").isNull()).repartition(*([needed] if needed else []), k)
         newest = Window.partitionBy(k, "valid_from", "is_current").orderBy(F.col("recorded").desc())
         rows = rows.withColumn("_r", F.row_number().over(newest)).filter(F.col("is_current") | (F.col("_r") == 1))
         w = Window.partitionBy(k).orderBy("valid_from")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from fleetlens.operators import latest
 from fleetlens.operators.scd2 import Type2History
 
 
@@ -52,3 +53,12 @@ def test_repeated_empty_and_keyless_merges(spark, tmp_path):
     merge([(1, 20, "b"), (1, 30, "c")], 3)
     assert _rows_of(history) == before
     assert sum(f.endswith(".parquet") for _, _, found in os.walk(history.closed_path) for f in found) == files
+
+
+def test_long_histories_are_read_in_more_partitions(spark, tmp_path, monkeypatch):
+    history = Type2History(spark, str(tmp_path), "k", "v", ["s"])
+    history.merge(spark.createDataFrame([(1, 10, "a"), (1, 20, "b"), (2, 5, "x")], "k long, v long, s string"), 0)
+    before = _rows_of(history)
+    monkeypatch.setattr(latest, "PARTITION_BYTES", 10)
+    assert "REPARTITION_BY_NUM" in history.table()._jdf.queryExecution().executedPlan().toString()
+    assert _rows_of(history) == before
